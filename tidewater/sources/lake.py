@@ -109,10 +109,17 @@ def dedup_keys(df: DataFrame, keys: list[str] | tuple[str, ...], prefer: list |
 
 
 def _write(df: DataFrame, path: str, partition_by, mode: str, sort_by=None) -> None:
+    """Write with one writer task per table partition and rows sorted by time inside files.
+
+    The shuffle uses the session's partition count explicitly, so adaptive execution does
+    not collapse a many-partition write into one or two tasks.
+    """
     parts = list(partition_by or [])
-    out = df.repartition(*parts) if parts else df
-    if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+    if parts:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = df.repartition(n, *parts).sortWithinPartitions(*parts, *(sort_by or []))
+    else:
+        out = df.sortWithinPartitions(*sort_by) if sort_by else df
     writer = out.write.mode(mode)
     if parts:
         writer = writer.partitionBy(*parts)
@@ -167,7 +174,8 @@ def merge_update(spark: SparkSession, df: DataFrame, path: str, keys=BAR_KEYS,
     shared_dir(spark)
     merged = kept.unionByName(incoming).checkpoint(eager=True)
     if parts:
-        (merged.repartition(*parts).sortWithinPartitions(*sort_cols).write.mode("overwrite")
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (merged.repartition(n, *parts).sortWithinPartitions(*parts, *sort_cols).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
     else:
         merged.write.mode("overwrite").parquet(path)

@@ -29,16 +29,16 @@ def seconds(tf: str | int) -> int:
 
 def bucket_start(ts: Column | str, tf: str | int) -> Column:
     """Start of the epoch-aligned bucket ``[k*tf, (k+1)*tf)`` holding ``ts``."""
-    step = seconds(tf) * 1_000_000
+    step = F.lit(seconds(tf) * 1_000_000).cast("long")
     us = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
-    return F.timestamp_micros(F.floor(us / F.lit(step)) * F.lit(step))
+    return F.timestamp_micros(F.floor(us / step) * step)
 
 
 def add_seconds(ts: Column | str, n: int | Column) -> Column:
     """``ts`` shifted by ``n`` seconds."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    n_col = n if isinstance(n, Column) else F.lit(n)
-    return F.timestamp_micros(F.unix_micros(col) + n_col * F.lit(1_000_000))
+    n_col = (n if isinstance(n, Column) else F.lit(n)).cast("long")
+    return F.timestamp_micros(F.unix_micros(col) + n_col * F.lit(1_000_000).cast("long"))
 
 
 def last_closed_start(as_of, tf: str | int) -> Column:
