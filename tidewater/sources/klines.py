@@ -43,7 +43,8 @@ def conform_archive_lines(lines: DataFrame) -> DataFrame:
 
 def parse_archive_csv(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """Headerless archive CSV text lines (with ``symbol`` and ``file_month``) to typed lines."""
-    parsed = F.from_csv(F.col(text_col), ARCHIVE_COLUMNS.simpleString()[7:-1], {"mode": "PERMISSIVE"})
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ARCHIVE_COLUMNS.fields)
+    parsed = F.from_csv(F.col(text_col), ddl, {"mode": "PERMISSIVE"})
     return lines.select("symbol", "file_month", parsed.alias("l")).select("symbol", "file_month", "l.*")
 
 
@@ -147,22 +148,10 @@ def encode_rest_payloads(bars: DataFrame, per: list[str] | None = None) -> DataF
     )
 
 
-# The websocket kline frame, as far as the parser reads it.
-FRAME_SCHEMA = T.StructType([
-    T.StructField("data", T.StructType([
-        T.StructField("k", T.StructType([
-            T.StructField("t", T.LongType()),
-            T.StructField("T", T.LongType()),
-            T.StructField("s", T.StringType()),
-            T.StructField("o", T.StringType()),
-            T.StructField("h", T.StringType()),
-            T.StructField("l", T.StringType()),
-            T.StructField("c", T.StringType()),
-            T.StructField("v", T.StringType()),
-            T.StructField("x", T.BooleanType()),
-        ])),
-    ])),
-])
+# The websocket kline frame as far as the parser reads it.  The candle object ``data.k``
+# is read as a map because its keys differ only in case ("t" open time, "T" close time),
+# which struct field resolution would treat as the same name.
+FRAME_SCHEMA = "struct<data: struct<k: map<string, string>>>"
 
 
 def closed_candles(frames: DataFrame, payload_col: str = "payload", recv_col: str = "recv_time") -> DataFrame:
@@ -176,11 +165,11 @@ def closed_candles(frames: DataFrame, payload_col: str = "payload", recv_col: st
     k = F.col("f.data.k")
     return (
         frames.select(parsed.alias("f"), F.col(recv_col).alias("ingested_at"))
-        .where(k.isNotNull() & (k["x"] == F.lit(True)) & k["t"].isNotNull())
+        .where(k.isNotNull() & (F.lower(k["x"]) == F.lit("true")) & k["t"].try_cast("long").isNotNull())
         .select(
             k["s"].alias("symbol"),
-            F.timestamp_millis(k["t"]).alias("timestamp"),
-            F.timestamp_millis(k["T"]).alias("timestamp_close"),
+            F.timestamp_millis(k["t"].try_cast("long")).alias("timestamp"),
+            F.timestamp_millis(k["T"].try_cast("long")).alias("timestamp_close"),
             k["o"].try_cast("double").alias("open"),
             k["h"].try_cast("double").alias("high"),
             k["l"].try_cast("double").alias("low"),
