@@ -171,3 +171,58 @@ def scan_table(spark: SparkSession, folder: str, symbol: str = "ORBUSDT", path:
     if stored is None:
         return spark.createDataFrame([], SILVER_SCHEMA)
     return stored.where(F.col("symbol") == F.lit(symbol)).select(*SILVER_COLUMNS)
+
+
+def resume_ingest(spark: SparkSession, bars: DataFrame, path: str, default_start) -> DataFrame:
+    """Insert bars from each symbol's last stored bar plus one minute (or ``default_start``).
+
+    The high-water mark is one row per symbol; bars earlier than a symbol's start are
+    never read, even if storage misses them.  Returns the rows this run inserted.
+    """
+    from tidewater.operators.bars import as_timestamp
+    from tidewater.sources.lake import dedup_keys, high_water_mark
+
+    stored = read_table(spark, path)
+    default = as_timestamp(default_start)
+    if stored is None:
+        start = bars.select("symbol").distinct().withColumn("__start", default)
+    else:
+        hwm = high_water_mark(stored)
+        start = bars.select("symbol").distinct().join(hwm, "symbol", "left").select(
+            "symbol", F.coalesce(F.timestamp_micros(F.unix_micros("last_timestamp") + F.lit(60_000_000)),
+                                 default).alias("__start"))
+    wanted = bars.join(start, "symbol", "inner").where(F.col("timestamp") >= F.col("__start")).drop("__start")
+    new = dedup_keys(wanted, ["symbol", "timestamp"])
+    if stored is not None:
+        new = new.join(stored.select("symbol", "timestamp", "year", "month"), ["symbol", "timestamp", "year", "month"],
+                       "left_anti")
+    new = new.checkpoint(eager=True)
+    merge_insert(spark, new, path)
+    return new
+
+
+def backfill(spark: SparkSession, lake: Lake, archive_lines: DataFrame, rest_payloads: DataFrame, symbols, start, end,
+             as_of) -> str:
+    """Fill bronze bars for ``symbols`` and ``[start, end]``: archive files for months before
+    the month of ``as_of``, REST payloads for that month.  Stored keys are kept.
+
+    The months of the range are generated as rows (``sequence`` by one month), so the
+    archive scan is limited to the listed files with a semi join.
+    """
+    from tidewater.operators.bars import as_timestamp
+    from tidewater.sources.klines import rest_payload_to_bars
+
+    lo, hi, now = as_timestamp(start), as_timestamp(end), as_timestamp(as_of)
+    current = F.date_format(F.date_trunc("month", now), "yyyy-MM")
+    months = spark.range(1).select(F.explode(F.sequence(
+        F.to_date(F.date_trunc("month", lo)), F.to_date(F.date_trunc("month", hi)), F.expr("INTERVAL 1 MONTH"))
+    ).alias("m")).select(F.date_format("m", "yyyy-MM").alias("file_month"))
+    past_months = months.where(F.col("file_month") < current)
+    lines = archive_lines.where(F.col("symbol").isin(list(symbols))).join(past_months, "file_month", "left_semi")
+    archived = archive_to_bars(lines)
+    rest = rest_payload_to_bars(rest_payloads.where(F.col("symbol").isin(list(symbols))))
+    rest = rest.where(F.date_format("timestamp", "yyyy-MM") == current)
+    bars = archived.unionByName(rest).where((F.col("timestamp") >= lo) & (F.col("timestamp") <= hi))
+    path = lake.path("bronze", BRONZE_KLINE)
+    merge_insert(spark, partition_columns(bars, with_ingested_at=False), path)
+    return path

@@ -263,8 +263,9 @@ def gas_samples(snapshots: DataFrame) -> DataFrame:
     averages are 0 when missing.  ``polled_at`` is kept so the earliest poll can win.
     """
     body = F.from_json(F.col("body"), GAS_BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    parsed = snapshots.select("polled_at", body.alias("b"), F.col("body").alias("__raw"))
-    valid = parsed.where(F.col("b").isNotNull() & F.col("__raw").startswith("{"))
+    parsed = snapshots.select("polled_at", body.alias("b"), F.json_object_keys("body").alias("__keys"))
+    # json_object_keys is null for anything but a complete JSON object (e.g. truncated bodies).
+    valid = parsed.where(F.col("b").isNotNull() & F.col("__keys").isNotNull())
     first_speed = F.try_element_at(F.col("b.speeds"), F.lit(1))
     return valid.select(
         F.coalesce(F.col("b.timestamp").try_cast("timestamp"), F.col("polled_at")).alias("timestamp"),

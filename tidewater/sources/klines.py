@@ -164,8 +164,9 @@ def closed_candles(frames: DataFrame, payload_col: str = "payload", recv_col: st
     parsed = F.from_json(F.col(payload_col), FRAME_SCHEMA, {"mode": "PERMISSIVE"})
     k = F.col("f.data.k")
     return (
-        frames.select(parsed.alias("f"), F.col(recv_col).alias("ingested_at"))
-        .where(k.isNotNull() & (F.lower(k["x"]) == F.lit("true")) & k["t"].try_cast("long").isNotNull())
+        frames.select(parsed.alias("f"), F.col(recv_col).alias("ingested_at"),
+                      F.json_object_keys(F.col(payload_col)).alias("__keys"))
+        .where(F.col("__keys").isNotNull() & k.isNotNull() & (F.lower(k["x"]) == F.lit("true")) & k["t"].try_cast("long").isNotNull())
         .select(
             k["s"].alias("symbol"),
             F.timestamp_millis(k["t"].try_cast("long")).alias("timestamp"),
