@@ -226,3 +226,73 @@ def backfill(spark: SparkSession, lake: Lake, archive_lines: DataFrame, rest_pay
     path = lake.path("bronze", BRONZE_KLINE)
     merge_insert(spark, partition_columns(bars, with_ingested_at=False), path)
     return path
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+# Reference results over the raw input tables (views named after them), used by tests.
+
+BRONZE_BARS_CTE = """
+units AS (
+  SELECT symbol, file_month, max(open_time) > 1000000000000000 AS micros
+  FROM kline_archive GROUP BY symbol, file_month
+),
+lines AS (
+  SELECT a.symbol,
+         make_timestamp(CASE WHEN u.micros THEN a.open_time ELSE a.open_time * 1000 END) AS timestamp,
+         make_timestamp(CASE WHEN u.micros THEN a.close_time ELSE a.close_time * 1000 END) AS timestamp_close,
+         a.open, a.high, a.low, a.close, a.volume
+  FROM kline_archive a JOIN units u USING (symbol, file_month)
+),
+bronze AS (
+  SELECT DISTINCT ON (symbol, timestamp) symbol, timestamp, timestamp_close, open, high, low, close, volume,
+         CAST(year(timestamp) AS INTEGER) AS year, CAST(month(timestamp) AS INTEGER) AS month
+  FROM lines
+  ORDER BY symbol, timestamp, timestamp_close NULLS FIRST, open NULLS FIRST, high NULLS FIRST, low NULLS FIRST,
+           close NULLS FIRST, volume NULLS FIRST
+)"""
+
+SILVER_BARS_CTE = BRONZE_BARS_CTE + """,
+filled AS (
+  SELECT symbol, timestamp, timestamp_close, year, month,
+         CASE WHEN open IS NULL OR isinf(open) THEN 'NaN'::DOUBLE ELSE open END AS o,
+         CASE WHEN high IS NULL OR isinf(high) THEN 'NaN'::DOUBLE ELSE high END AS h,
+         CASE WHEN low IS NULL OR isinf(low) THEN 'NaN'::DOUBLE ELSE low END AS l,
+         CASE WHEN close IS NULL OR isinf(close) THEN 'NaN'::DOUBLE ELSE close END AS c,
+         CASE WHEN volume IS NULL OR isinf(volume) THEN 'NaN'::DOUBLE ELSE volume END AS v
+  FROM bronze
+),
+flagged AS (
+  SELECT *, ((NOT isnan(h) AND NOT isnan(l) AND h < l) OR (NOT isnan(l) AND l < 0)) AS bad FROM filled
+),
+silver AS (
+  SELECT symbol, timestamp, timestamp_close,
+         CASE WHEN bad THEN 'NaN'::DOUBLE ELSE o END AS open,
+         CASE WHEN bad THEN 'NaN'::DOUBLE ELSE h END AS high,
+         CASE WHEN bad THEN 'NaN'::DOUBLE ELSE l END AS low,
+         CASE WHEN bad THEN 'NaN'::DOUBLE ELSE c END AS close,
+         CASE WHEN v < 0 THEN 'NaN'::DOUBLE ELSE v END AS volume,
+         year, month
+  FROM flagged
+)"""
+
+SILVER_BARS_SQL = "WITH " + SILVER_BARS_CTE + "\nSELECT * FROM silver"
+
+BARS_5M_CTE = SILVER_BARS_CTE + """,
+bars AS (
+  SELECT symbol, make_timestamp(CAST(floor(epoch_us(timestamp) / 300000000) AS BIGINT) * 300000000) AS timestamp,
+         arg_min(open, timestamp) AS open,
+         coalesce(max(high) FILTER (WHERE NOT isnan(high)), 'NaN'::DOUBLE) AS high,
+         coalesce(min(low) FILTER (WHERE NOT isnan(low)), 'NaN'::DOUBLE) AS low,
+         arg_max(close, timestamp) AS close,
+         sum(volume) AS volume,
+         count(*) AS n_bars
+  FROM silver GROUP BY 1, 2
+)"""
+
+RESAMPLE_BARS_5M_SQL = "WITH " + BARS_5M_CTE + "\nSELECT * FROM bars"
+
+SCAN_TABLE_ORBUSDT_SQL = ("WITH " + BRONZE_BARS_CTE + "\nSELECT symbol, timestamp, timestamp_close, open, high, low, "
+                          "close, volume, year, month FROM bronze WHERE symbol = 'ORBUSDT'")
+
+HIGH_WATER_MARK_SQL = ("WITH " + BRONZE_BARS_CTE +
+                       "\nSELECT symbol, max(timestamp) AS last_timestamp FROM bronze GROUP BY symbol")
