@@ -17,7 +17,7 @@ from tidewater.operators.resample import ticks_to_bars
 from tidewater.operators.stitch import source_offset, stitch
 from tidewater.sources import feeds
 from tidewater.sources.inputs import read_input
-from tidewater.sources.lake import Lake, high_water_mark, merge_insert, read_table
+from tidewater.sources.lake import Lake, high_water_mark, merge_insert, once_per_lake, read_table
 
 QUOTE_COLUMNS = ["symbol", "timestamp", "open", "high", "low", "close", "volume", "spread_open", "spread_close",
                  "year", "month"]
@@ -166,17 +166,20 @@ def build_stitched_silver(spark: SparkSession, lake: Lake, broker: DataFrame, da
 # ---------------------------------------------------------------- whole-folder helpers
 
 
+@once_per_lake("land_quotes")
 def land_quotes(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
     return read_table(spark, ingest_quotes(spark, read_input(spark, folder, "quote_prices"),
                                            read_input(spark, folder, "instruments"), lake))
 
 
+@once_per_lake("land_datafeed")
 def land_datafeed(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
     path = ingest_candle_files(spark, read_input(spark, folder, "candle_files"),
                                read_input(spark, folder, "instruments"), lake)
     return read_table(spark, path)
 
 
+@once_per_lake("land_stitched")
 def land_stitched(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
     broker = land_quotes(spark, folder, lake)
     datafeed = land_datafeed(spark, folder, lake)
@@ -186,18 +189,22 @@ def land_stitched(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
     return read_table(spark, path)
 
 
+@once_per_lake("land_macro")
 def land_macro(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
     return read_table(spark, ingest_macro(spark, read_input(spark, folder, "macro_observations"), lake))
 
 
+@once_per_lake("land_weather")
 def land_weather(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
     return read_table(spark, ingest_weather(spark, read_input(spark, folder, "weather_responses"), lake))
 
 
+@once_per_lake("land_acreage")
 def land_acreage(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
     return read_table(spark, ingest_acreage(spark, read_input(spark, folder, "crop_reports"), lake))
 
 
+@once_per_lake("land_gas_silver")
 def land_gas_silver(spark: SparkSession, folder: str, lake: Lake, symbol: str = "ETH") -> DataFrame:
     hist = read_table(spark, ingest_gas_history(spark, read_input(spark, folder, "gas_history"), lake, symbol))
     samples = read_table(spark, ingest_gas_snapshots(spark, read_input(spark, folder, "gas_snapshots"), lake, symbol))

@@ -18,7 +18,7 @@ from tidewater.operators.features import Feature, add_features, ema, sma
 from tidewater.operators.resample import resample_bars
 from tidewater.sources.inputs import read_input
 from tidewater.sources.klines import archive_to_bars
-from tidewater.sources.lake import Lake, merge_insert, merge_update, read_table
+from tidewater.sources.lake import Lake, merge_insert, merge_update, once_per_lake, read_table
 from tidewater.timeframes import TIMEFRAMES
 
 BRONZE_KLINE = "kline"
@@ -77,17 +77,23 @@ def write_gold(spark: SparkSession, gold: DataFrame, lake: Lake, name: str, tf:
     return path
 
 
+@once_per_lake("land_bronze")
+def land_bronze(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
+    """Land the archive lines of the input folder as bronze bars; return the table."""
+    return read_table(spark, ingest_archive_lines(spark, read_input(spark, folder, "kline_archive"), lake))
+
+
+@once_per_lake("prepare_silver")
 def prepare_silver(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
     """Run the archive -> bronze -> silver steps over the input folder; return silver."""
-    lines = read_input(spark, folder, "kline_archive")
-    ingest_archive_lines(spark, lines, lake)
+    land_bronze(spark, folder, lake)
     return read_table(spark, ingest_silver(spark, lake))
 
 
 def rebuild_gold(spark: SparkSession, folder: str, lake: Lake, name: str, tf: str, as_of=None, symbols=None,
                  features=None, transform=None) -> DataFrame:
     """Rebuild a gold table from stored silver bars for all (or the listed) symbols at once."""
-    silver = prepare_silver(spark, folder, lake)
+    silver = prepare_silver(spark, folder, Lake.staged(spark, folder))
     gold = build_gold(silver, tf, as_of, symbols, features, transform)
     return read_table(spark, write_gold(spark, gold, lake, name, tf))
 
@@ -100,21 +106,17 @@ ALL_TIMEFRAMES = list(TIMEFRAMES)
 
 def kline_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the exchange archive lines as the bronze bar table and return it."""
-    lake = Lake.fresh(spark, "kline_archive_ingest")
-    path = ingest_archive_lines(spark, read_input(spark, folder, "kline_archive"), lake)
-    return read_table(spark, path).select(*BRONZE_COLUMNS)
+    return land_bronze(spark, folder, Lake.staged(spark, folder)).select(*BRONZE_COLUMNS)
 
 
 def silver_bars_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the bronze bars into the insert-only silver table and return it."""
-    lake = Lake.fresh(spark, "silver_bars_ingest")
-    return prepare_silver(spark, folder, lake).select(*SILVER_COLUMNS)
+    return prepare_silver(spark, folder, Lake.staged(spark, folder)).select(*SILVER_COLUMNS)
 
 
 def resample_bars_query(spark: SparkSession, folder: str, tf: str = "5m") -> DataFrame:
     """Silver bars resampled to ``tf`` per symbol, with the number of minutes per bar."""
-    lake = Lake.fresh(spark, "resample_bars")
-    silver = prepare_silver(spark, folder, lake)
+    silver = prepare_silver(spark, folder, Lake.staged(spark, folder))
     return resample_bars(silver, tf, with_count=True).select(
         "symbol", "timestamp", "open", "high", "low", "close", "volume", "n_bars")
 
@@ -138,7 +140,7 @@ def gold_momentum(spark: SparkSession, folder: str, symbols=None, as_of=None) ->
 def multi_timeframe_gold(spark: SparkSession, folder: str, as_of=None, timeframes=None) -> DataFrame:
     """Gold bars with moving averages for every symbol at every timeframe, one table per timeframe."""
     lake = Lake.fresh(spark, "multi_timeframe_gold")
-    silver = prepare_silver(spark, folder, lake)
+    silver = prepare_silver(spark, folder, Lake.staged(spark, folder))
     out = None
     for tf in timeframes or ALL_TIMEFRAMES:
         gold = build_gold(silver, tf, as_of)

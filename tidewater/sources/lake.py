@@ -46,6 +46,19 @@ class Lake:
     def default(cls, spark: SparkSession) -> "Lake":
         return cls(lake_root(spark))
 
+    @classmethod
+    def staged(cls, spark: SparkSession, folder: str) -> "Lake":
+        """The session's lake of prerequisite layers landed from one input folder.
+
+        Jobs that only read a layer (silver bars, landed feeds) share it, so each layer
+        is built once per session and input folder; every job still writes its own
+        outputs to a lake of its own.
+        """
+        key = (spark.sparkContext.applicationId, folder)
+        if key not in _STAGED_ROOTS:
+            _STAGED_ROOTS[key] = fresh_lake_path(spark, "staged")
+        return cls(_STAGED_ROOTS[key])
+
     def path(self, layer: str, name: str, timeframe: str | None = None) -> str:
         if layer not in LAYERS and not layer.startswith("_"):
             raise ValueError(f"unknown layer {layer!r}")
@@ -53,6 +66,30 @@ class Lake:
         return _join(self.root, *parts)
 
 
+_STAGED_ROOTS: dict[tuple[str, str], str] = {}
+_DONE: dict[tuple[str, str], DataFrame] = {}
+
+
+def once_per_lake(step: str):
+    """Decorate ``fn(spark, folder, lake) -> DataFrame`` so it runs once per lake root.
+
+    ``fn`` writes a table and returns a read of it; later calls for the same lake get
+    that read back (the table does not change afterwards).
+    """
+    def wrap(fn):
+        def run(spark, folder, lake, *args, **kwargs):
+            if args or kwargs:
+                return fn(spark, folder, lake, *args, **kwargs)
+            key = (lake.root, step)
+            if key not in _DONE:
+                _DONE[key] = fn(spark, folder, lake)
+            return _DONE[key]
+        run.__name__ = fn.__name__
+        run.__doc__ = fn.__doc__
+        return run
+    return wrap
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """Read a stored table, or ``None`` when nothing has been written there yet."""
     try:
