@@ -138,13 +138,27 @@ def gold_momentum(spark: SparkSession, folder: str, symbols=None, as_of=None) ->
 
 
 def multi_timeframe_gold(spark: SparkSession, folder: str, as_of=None, timeframes=None) -> DataFrame:
-    """Gold bars with moving averages for every symbol at every timeframe, one table per timeframe."""
+    """Gold bars with moving averages for every symbol at every timeframe, one table per timeframe.
+
+    All timeframes are resampled in one aggregation and get their features in one
+    blocked pass keyed by (symbol, timeframe); the result is checkpointed once and each
+    timeframe's rows are merged into their own gold table.
+    """
+    from tidewater.operators.bars import as_timestamp
+    from tidewater.operators.resample import resample_timeframes
+
     lake = Lake.fresh(spark, "multi_timeframe_gold")
     silver = prepare_silver(spark, folder, Lake.staged(spark, folder))
+    tfs = {tf: TIMEFRAMES[tf] for tf in (timeframes or ALL_TIMEFRAMES)}
+    bars = resample_timeframes(silver.select(*GOLD_BAR_COLUMNS), tfs, as_of=as_timestamp(as_of))
+    gold = add_features(bars, default_features(), keys=("symbol", "tf"))
+    gold = partition_columns(gold.withColumns({
+        "ingested_at": F.current_timestamp(), "latency_ms": F.lit(None).cast("long"), "live": F.lit(False),
+    }), with_ingested_at=False).checkpoint(eager=True)
     out = None
-    for tf in timeframes or ALL_TIMEFRAMES:
-        gold = build_gold(silver, tf, as_of)
-        part = read_table(spark, write_gold(spark, gold, lake, "bars", tf)).withColumn("tf", F.lit(tf))
+    for tf in tfs:
+        part = read_table(spark, write_gold(spark, gold.where(F.col("tf") == tf).drop("tf"), lake, "bars", tf))
+        part = part.withColumn("tf", F.lit(tf))
         out = part if out is None else out.unionByName(part)
     return out.select("symbol", "tf", "timestamp", "open", "high", "low", "close", "volume", "close_sma_20",
                       "close_ema_20", "timestamp_close", "live")
@@ -205,8 +219,8 @@ def resume_ingest(spark: SparkSession, bars: DataFrame, path: str, default_start
 
 def backfill(spark: SparkSession, lake: Lake, archive_lines: DataFrame, rest_payloads: DataFrame, symbols, start, end,
              as_of) -> str:
-    """Fill bronze bars for ``symbols`` and ``[start, end]``: archive files for months before
-    the month of ``as_of``, REST payloads for that month.  Stored keys are kept.
+    """Fill bronze bars for ``symbols`` (None: all) and ``[start, end]``: archive files for
+    months before the month of ``as_of``, REST payloads for that month.  Stored keys are kept.
 
     The months of the range are generated as rows (``sequence`` by one month), so the
     archive scan is limited to the listed files with a semi join.
@@ -220,9 +234,12 @@ def backfill(spark: SparkSession, lake: Lake, archive_lines: DataFrame, rest_pay
         F.to_date(F.date_trunc("month", lo)), F.to_date(F.date_trunc("month", hi)), F.expr("INTERVAL 1 MONTH"))
     ).alias("m")).select(F.date_format("m", "yyyy-MM").alias("file_month"))
     past_months = months.where(F.col("file_month") < current)
-    lines = archive_lines.where(F.col("symbol").isin(list(symbols))).join(past_months, "file_month", "left_semi")
+    if symbols is not None:
+        archive_lines = archive_lines.where(F.col("symbol").isin(list(symbols)))
+        rest_payloads = rest_payloads.where(F.col("symbol").isin(list(symbols)))
+    lines = archive_lines.join(past_months, "file_month", "left_semi")
     archived = archive_to_bars(lines)
-    rest = rest_payload_to_bars(rest_payloads.where(F.col("symbol").isin(list(symbols))))
+    rest = rest_payload_to_bars(rest_payloads)
     rest = rest.where(F.date_format("timestamp", "yyyy-MM") == current)
     bars = archived.unionByName(rest).where((F.col("timestamp") >= lo) & (F.col("timestamp") <= hi))
     path = lake.path("bronze", BRONZE_KLINE)
