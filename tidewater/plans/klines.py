@@ -315,3 +315,16 @@ SCAN_TABLE_ORBUSDT_SQL = ("WITH " + BRONZE_BARS_CTE + "\nSELECT symbol, timestam
 
 HIGH_WATER_MARK_SQL = ("WITH " + BRONZE_BARS_CTE +
                        "\nSELECT symbol, max(timestamp) AS last_timestamp FROM bronze GROUP BY symbol")
+
+BARS_CTE_TEMPLATE = SILVER_BARS_CTE + """,
+bars AS (
+  SELECT symbol, make_timestamp(CAST(floor(epoch_us(timestamp) / {us}) AS BIGINT) * {us}) AS timestamp,
+         arg_min(open, timestamp) AS open,
+         coalesce(max(high) FILTER (WHERE NOT isnan(high)), 'NaN'::DOUBLE) AS high,
+         coalesce(min(low) FILTER (WHERE NOT isnan(low)), 'NaN'::DOUBLE) AS low,
+         arg_max(close, timestamp) AS close,
+         sum(volume) AS volume
+  FROM silver GROUP BY 1, 2
+)"""
+
+BARS_1H_CTE = BARS_CTE_TEMPLATE.format(us=3_600_000_000)
