@@ -114,3 +114,21 @@ def test_gas_payloads(spark):
     c = sorted(gas_candles(spark.createDataFrame([(doc,)], "payload string")).collect(), key=lambda r: r.timestamp)
     assert [r.timestamp for r in c] == [dt.datetime(2025, 1, 1, 1), dt.datetime(2025, 1, 1, 2)]
     assert c[0].close is None and c[0].samples == 0 and c[1].samples == 4
+
+
+def test_monthly_zip_archives_read_as_lines(spark, scratch_dir):
+    import os
+    import zipfile
+
+    lines = ["1704067200000,1.0,2.0,0.5,1.5,3.0,1704067259999,4.5,2,1.0,1.5,0",
+             "1704067260000,1.5,2.5,1.0,2.0,1.0,1704067319999,2.0,1,0.5,1.0,0"]
+    path = os.path.join(scratch_dir, "zips")
+    os.makedirs(path)
+    with zipfile.ZipFile(os.path.join(path, "ABCUSDT-1m-2024-01.zip"), "w") as zf:
+        zf.writestr("ABCUSDT-1m-2024-01.csv", "\n".join(lines) + "\n")
+    from tidewater.sources.klines import read_archive_zips
+
+    raw = read_archive_zips(spark, path)
+    bars = sorted(archive_to_bars(raw).collect(), key=lambda r: r.timestamp)
+    assert [(r.symbol, r.timestamp, r.close, r.volume) for r in bars] == [
+        ("ABCUSDT", dt.datetime(2024, 1, 1, 0, 0), 1.5, 3.0), ("ABCUSDT", dt.datetime(2024, 1, 1, 0, 1), 2.0, 1.0)]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.values import nan, parse_number, parse_number_or_nan
+from tidewater.functions.values import nan, parse_number_or_nan
 
 # ---------------------------------------------------------------- broker quotes
 
@@ -234,11 +234,6 @@ def acreage_releases(reports: DataFrame) -> DataFrame:
     )
 
 
-def survey_numbers(reports: DataFrame) -> DataFrame:
-    """Survey rows with ``number`` = the value as a double (null when not a number)."""
-    return reports.withColumn("number", parse_number("value"))
-
-
 # ---------------------------------------------------------------- gas
 
 GAS_BODY_SCHEMA = T.StructType([
