@@ -209,3 +209,19 @@ def land_gas_silver(spark: SparkSession, folder: str, lake: Lake, symbol: str =
     hist = read_table(spark, ingest_gas_history(spark, read_input(spark, folder, "gas_history"), lake, symbol))
     samples = read_table(spark, ingest_gas_snapshots(spark, read_input(spark, folder, "gas_snapshots"), lake, symbol))
     return read_table(spark, build_gas_silver(spark, lake, hist, samples, symbol))
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+# Reference results over the raw input tables (views named after them), used by tests.
+
+MACRO_RELEASES_CTE = """
+releases_all AS (
+  SELECT series_id AS symbol,
+         timezone('UTC', timezone('America/New_York', CAST(date AS TIMESTAMP) + INTERVAL 990 MINUTE)) AS timestamp,
+         coalesce(TRY_CAST(trim(value) AS DOUBLE), 'NaN'::DOUBLE) AS value, realtime_start
+  FROM macro_observations
+),
+releases AS (
+  SELECT DISTINCT ON (symbol, timestamp) symbol, timestamp, value
+  FROM releases_all ORDER BY symbol, timestamp, realtime_start DESC, value
+)"""
