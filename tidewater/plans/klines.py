@@ -9,6 +9,8 @@ Table layout under a lake root:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,8 +144,11 @@ def multi_timeframe_gold(spark: SparkSession, folder: str, as_of=None, timeframe
 
     All timeframes are resampled in one aggregation and get their features in one
     blocked pass keyed by (symbol, timeframe); the result is checkpointed once and each
-    timeframe's rows are merged into their own gold table.
+    timeframe's rows are merged into their own gold table.  The eight merges are
+    independent jobs over the checkpoint, so they are submitted together from a thread
+    pool and the scheduler runs their tasks side by side.
     """
+
     from tidewater.operators.bars import as_timestamp
     from tidewater.operators.resample import resample_timeframes
 
@@ -155,10 +160,15 @@ def multi_timeframe_gold(spark: SparkSession, folder: str, as_of=None, timeframe
     gold = partition_columns(gold.withColumns({
         "ingested_at": F.current_timestamp(), "latency_ms": F.lit(None).cast("long"), "live": F.lit(False),
     }), with_ingested_at=False).checkpoint(eager=True)
+
+    def merge_one(tf: str) -> str:
+        return write_gold(spark, gold.where(F.col("tf") == tf).drop("tf"), lake, "bars", tf)
+
+    with ThreadPoolExecutor(max_workers=len(tfs)) as pool:
+        paths = dict(zip(tfs, pool.map(merge_one, tfs)))
     out = None
     for tf in tfs:
-        part = read_table(spark, write_gold(spark, gold.where(F.col("tf") == tf).drop("tf"), lake, "bars", tf))
-        part = part.withColumn("tf", F.lit(tf))
+        part = read_table(spark, paths[tf]).withColumn("tf", F.lit(tf))
         out = part if out is None else out.unionByName(part)
     return out.select("symbol", "tf", "timestamp", "open", "high", "low", "close", "volume", "close_sma_20",
                       "close_ema_20", "timestamp_close", "live")
