@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.values import finite
+from tidewater.operators.stats import exact_median
 
 PRICES = ["open", "high", "low", "close"]
 
@@ -25,13 +26,14 @@ def source_offset(primary: DataFrame, secondary: DataFrame, symbols: DataFrame |
     """Per symbol: exact median of the close differences (``offset``) and the overlap size.
 
     The median of an even count is the mean of the two middle values; a symbol without
-    overlap gets offset 0.  ``symbols`` (one column ``symbol``) lists the symbols to
+    overlap gets offset 0.  The median is exact but memory-bounded per symbol
+    (:func:`tidewater.operators.stats.exact_median`), so a heavy instrument never sits
+    whole in one task.  ``symbols`` (one column ``symbol``) lists the symbols to
     report; by default every symbol of ``primary``.
     """
     diffs = close_differences(primary, secondary)
-    stats = diffs.groupBy("symbol").agg(
-        F.median("diff").alias("offset"), F.count(F.lit(1)).alias("n_overlap")
-    )
+    stats = diffs.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_overlap")).join(
+        exact_median(diffs, ["symbol"], "diff", name="offset"), "symbol", "inner")
     if symbols is None:
         symbols = primary.select("symbol").distinct()
     return symbols.join(stats, "symbol", "left").select(
@@ -51,8 +53,7 @@ def offset_diagnostics(primary: DataFrame, secondary: DataFrame, top: int = 5) -
     stats = diffs.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_overlap"),
         F.avg("diff").alias("mean_diff"),
-        F.median("diff").alias("median_diff"),
-    )
+    ).join(exact_median(diffs, ["symbol"], "diff", name="median_diff"), "symbol", "inner")
     w = Window.partitionBy("symbol").orderBy(F.abs("diff").desc())
     largest = (
         diffs.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= top)
