@@ -103,19 +103,24 @@ def decode_candle_files(files: DataFrame) -> DataFrame:
     """Decode LZMA candle files into one row per record (integer prices, float volume).
 
     Each task decodes whole files from its own Arrow batches; empty files give no rows.
+    Decompression is CPU-bound, so when the landed table has fewer input partitions
+    than the cluster has cores, the (compressed) files are first spread round-robin
+    over that many tasks; a large input keeps its own splits and is not shuffled.
     """
-    return (
-        files.where(F.col("size_bytes") > 0)
-        .select("datafeed_code", "day", "side", "content")
-        .mapInArrow(_decode_candle_batches, DECODED_CANDLE_SCHEMA)
-    )
+    nonempty = files.where(F.col("size_bytes") > 0).select("datafeed_code", "day", "side", "content")
+    cores = nonempty.sparkSession.sparkContext.defaultParallelism
+    if nonempty.rdd.getNumPartitions() < cores:
+        nonempty = nonempty.repartition(cores)
+    return nonempty.mapInArrow(_decode_candle_batches, DECODED_CANDLE_SCHEMA)
 
 
 def candle_mid_bars(files: DataFrame, instruments: DataFrame) -> DataFrame:
     """Datafeed bid and ask candle files to one-minute mid bars with summed volume and spreads.
 
-    Prices are divided by the instrument's ``price_scale``; bid and ask are joined on
-    the exact minute (inner), so days with one side give no rows.
+    Prices are divided by the instrument's ``price_scale``.  Bid and ask records are
+    paired by one aggregation per (symbol, minute) that keeps one record of each side
+    (files decoded once, partial aggregation before the shuffle); minutes with only
+    one side give no rows.
     """
     inst = instruments.where(F.col("datafeed_code").isNotNull()).select("datafeed_code", "symbol", "price_scale")
     rec = decode_candle_files(files).join(inst, "datafeed_code", "inner")
@@ -123,21 +128,26 @@ def candle_mid_bars(files: DataFrame, instruments: DataFrame) -> DataFrame:
     typed = rec.select(
         "symbol", "side",
         (F.unix_micros(F.col("day").cast("timestamp")) + F.col("seconds") * F.lit(1_000_000)).alias("__us"),
-        *[(F.col(c) / scale).alias(c) for c in ("open", "high", "low", "close")],
-        "volume",
+        F.struct(*[(F.col(c) / scale).alias(c) for c in ("open", "high", "low", "close")], "volume").alias("__r"),
     )
-    bid = typed.where(F.col("side") == "BID").drop("side")
-    ask = typed.where(F.col("side") == "ASK").drop("side")
-    b = bid.select("symbol", "__us", *[F.col(c).alias(f"b_{c}") for c in ("open", "high", "low", "close", "volume")])
-    a = ask.select("symbol", "__us", *[F.col(c).alias(f"a_{c}") for c in ("open", "high", "low", "close", "volume")])
-    j = b.join(a, ["symbol", "__us"], "inner")
-    return j.select(
+    pairs = typed.groupBy("symbol", "__us").agg(
+        F.max(F.when(F.col("side") == "BID", F.col("__r"))).alias("b"),
+        F.max(F.when(F.col("side") == "ASK", F.col("__r"))).alias("a"),
+    ).where(F.col("b").isNotNull() & F.col("a").isNotNull())
+
+    def b(c):
+        return F.col(f"b.{c}")
+
+    def a(c):
+        return F.col(f"a.{c}")
+
+    return pairs.select(
         "symbol",
         F.timestamp_micros("__us").alias("timestamp"),
-        *[((F.col(f"b_{c}") + F.col(f"a_{c}")) / F.lit(2.0)).alias(c) for c in ("open", "high", "low", "close")],
-        (F.col("b_volume") + F.col("a_volume")).alias("volume"),
-        (F.col("a_open") - F.col("b_open")).alias("spread_open"),
-        (F.col("a_close") - F.col("b_close")).alias("spread_close"),
+        *[((b(c) + a(c)) / F.lit(2.0)).alias(c) for c in ("open", "high", "low", "close")],
+        (b("volume") + a("volume")).alias("volume"),
+        (a("open") - b("open")).alias("spread_open"),
+        (a("close") - b("close")).alias("spread_close"),
     )
 
 
