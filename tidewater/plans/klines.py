@@ -47,11 +47,14 @@ def ingest_archive_lines(spark: SparkSession, lines: DataFrame, lake: Lake) -> s
 
 def ingest_silver(spark: SparkSession, lake: Lake, bronze: DataFrame | None = None) -> str:
     """Clean bronze bars into silver (insert-only, one silver row per bronze row)."""
+    # The stored bronze table is keyed by (symbol, timestamp), so its rows need no
+    # reduction per key; a batch passed in by the caller does.
+    keyed = bronze is None
     if bronze is None:
         bronze = read_table(spark, lake.path("bronze", BRONZE_KLINE))
     silver = clean_bars(bronze.select(*SILVER_COLUMNS), ["open", "high", "low", "close", "volume"])
     path = lake.path("silver", SILVER_KLINE)
-    merge_insert(spark, silver, path)
+    merge_insert(spark, silver, path, unique=keyed)
     return path
 
 
@@ -73,9 +76,13 @@ def build_gold(silver: DataFrame, tf: str, as_of=None, symbols=None, features: l
 
 
 def write_gold(spark: SparkSession, gold: DataFrame, lake: Lake, name: str, tf: str) -> str:
-    """Upsert gold bars into ``gold/<name>/<tf>``: matching keys are replaced."""
+    """Upsert gold bars into ``gold/<name>/<tf>``: matching keys are replaced.
+
+    Gold bars come out of the resampling aggregation (one row per symbol and bucket),
+    so the batch is not reduced per key again.
+    """
     path = lake.path("gold", name, tf)
-    merge_update(spark, gold, path)
+    merge_update(spark, gold, path, unique=True)
     return path
 
 

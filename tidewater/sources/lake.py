@@ -165,16 +165,18 @@ def _write(df: DataFrame, path: str, partition_by, mode: str, sort_by=None) -> N
 
 def merge_insert(spark: SparkSession, df: DataFrame, path: str, keys=BAR_KEYS,
                  partition_by=BAR_PARTITIONS, prefer: list | None = None, sort_by=("timestamp",),
-                 latest: bool = False, drop_after=()) -> None:
+                 latest: bool = False, drop_after=(), unique: bool = False) -> None:
     """Insert rows whose key is not stored yet; stored rows always win.
 
     The incoming batch is first reduced to one row per key (``prefer`` decides which;
     ``drop_after`` names helper columns, such as poll times, removed after that).
+    ``unique=True`` skips that reduction (and its shuffle) for batches whose keys are
+    unique by construction, such as the output of a keyed aggregation.
     The anti join includes the partition columns, so dynamic partition pruning limits the
     stored-side scan to partitions the batch touches.
     """
     keys = list(keys)
-    incoming = dedup_keys(df, keys, prefer, latest).drop(*drop_after)
+    incoming = (df if unique else dedup_keys(df, keys, prefer, latest)).drop(*drop_after)
     stored = read_table(spark, path)
     sort_cols = [c for c in (sort_by or ()) if c in df.columns]
     if stored is None:
@@ -187,14 +189,15 @@ def merge_insert(spark: SparkSession, df: DataFrame, path: str, keys=BAR_KEYS,
 
 def merge_update(spark: SparkSession, df: DataFrame, path: str, keys=BAR_KEYS,
                  partition_by=BAR_PARTITIONS, prefer: list | None = None, sort_by=("timestamp",),
-                 latest: bool = False, drop_after=()) -> None:
+                 latest: bool = False, drop_after=(), unique: bool = False) -> None:
     """Upsert: incoming rows replace stored rows with the same key, new keys are added.
 
     Only partitions the batch touches are rewritten.  The merged partitions are
     checkpointed before the overwrite, so the job never reads the files it replaces.
+    ``unique=True`` skips the per-key reduction of the batch (see :func:`merge_insert`).
     """
     keys = list(keys)
-    incoming = dedup_keys(df, keys, prefer, latest).drop(*drop_after)
+    incoming = (df if unique else dedup_keys(df, keys, prefer, latest)).drop(*drop_after)
     stored = read_table(spark, path)
     sort_cols = [c for c in (sort_by or ()) if c in df.columns]
     if stored is None:
