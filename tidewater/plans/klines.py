@@ -345,3 +345,7 @@ bars AS (
 )"""
 
 BARS_1H_CTE = BARS_CTE_TEMPLATE.format(us=3_600_000_000)
+
+# The bronze bar table after landing the archive (the run time column is left out).
+KLINE_ARCHIVE_INGEST_SQL = ("WITH " + BRONZE_BARS_CTE + "\nSELECT symbol, timestamp, timestamp_close, open, high, low, "
+                            "close, volume, year, month FROM bronze")
