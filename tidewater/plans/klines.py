@@ -349,3 +349,37 @@ BARS_1H_CTE = BARS_CTE_TEMPLATE.format(us=3_600_000_000)
 # The bronze bar table after landing the archive (the run time column is left out).
 KLINE_ARCHIVE_INGEST_SQL = ("WITH " + BRONZE_BARS_CTE + "\nSELECT symbol, timestamp, timestamp_close, open, high, low, "
                             "close, volume, year, month FROM bronze")
+
+# Gold 5-minute bars with SMA 20 and the SMA-seeded EMA 20 of the close.  A run of
+# finite closes starts after every NaN close; the EMA is seeded on a run's 20th bar and
+# then follows alpha * close + (1 - alpha) * previous, computed recursively.
+GOLD_5M_CTE = BARS_5M_CTE + """,
+runs AS (
+  SELECT *, sum(CASE WHEN isfinite(close) THEN 0 ELSE 1 END) OVER (PARTITION BY symbol ORDER BY timestamp) AS run_id
+  FROM bars
+),
+pos AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY symbol, run_id ORDER BY timestamp)
+           - CASE WHEN run_id > 0 THEN 1 ELSE 0 END AS k,
+         CASE WHEN sum(CASE WHEN isfinite(close) THEN 1 ELSE 0 END) OVER w20 = 20 THEN avg(close) OVER w20 END
+           AS close_sma_20
+  FROM runs
+  WINDOW w20 AS (PARTITION BY symbol ORDER BY timestamp ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+ema AS (
+  SELECT symbol, run_id, k, timestamp, close_sma_20 AS e FROM pos WHERE k = 20 AND isfinite(close)
+  UNION ALL
+  SELECT p.symbol, p.run_id, p.k, p.timestamp,
+         (CAST(2 AS DOUBLE) / 21) * p.close + (1 - CAST(2 AS DOUBLE) / 21) * ema.e
+  FROM ema JOIN pos p ON p.symbol = ema.symbol AND p.run_id = ema.run_id AND p.k = ema.k + 1
+),
+gold AS (
+  SELECT p.symbol, p.timestamp, p.open, p.high, p.low, p.close, p.volume, p.close_sma_20, ema.e AS close_ema_20,
+         p.timestamp + INTERVAL 5 MINUTE AS timestamp_close, CAST(NULL AS BIGINT) AS latency_ms, false AS live
+  FROM pos p LEFT JOIN ema ON ema.symbol = p.symbol AND ema.timestamp = p.timestamp
+)"""
+
+GOLD_MOMENTUM_SQL = "WITH RECURSIVE " + GOLD_5M_CTE + "\nSELECT * FROM gold"
+
+EMA_CLOSE_20_5M_SQL = "WITH RECURSIVE " + GOLD_5M_CTE + "\nSELECT symbol, timestamp, close_ema_20 AS value FROM gold"
