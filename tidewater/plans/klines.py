@@ -383,3 +383,7 @@ gold AS (
 GOLD_MOMENTUM_SQL = "WITH RECURSIVE " + GOLD_5M_CTE + "\nSELECT * FROM gold"
 
 EMA_CLOSE_20_5M_SQL = "WITH RECURSIVE " + GOLD_5M_CTE + "\nSELECT symbol, timestamp, close_ema_20 AS value FROM gold"
+
+# The rebuilt 5-minute gold table (the run time column is left out).
+GOLD_BARS_REBUILD_5M_SQL = ("WITH RECURSIVE " + GOLD_5M_CTE + "\nSELECT *, CAST(year(timestamp) AS INTEGER) AS year, "
+                            "CAST(month(timestamp) AS INTEGER) AS month FROM gold")
