@@ -387,3 +387,42 @@ EMA_CLOSE_20_5M_SQL = "WITH RECURSIVE " + GOLD_5M_CTE + "\nSELECT symbol, timest
 # The rebuilt 5-minute gold table (the run time column is left out).
 GOLD_BARS_REBUILD_5M_SQL = ("WITH RECURSIVE " + GOLD_5M_CTE + "\nSELECT *, CAST(year(timestamp) AS INTEGER) AS year, "
                             "CAST(month(timestamp) AS INTEGER) AS month FROM gold")
+
+# Gold bars of every symbol at every timeframe: bars per (symbol, timeframe) bucket, then
+# SMA 20 and the recursive SMA-seeded EMA 20 per (symbol, timeframe).
+MULTI_TIMEFRAME_GOLD_SQL = "WITH RECURSIVE " + SILVER_BARS_CTE + """,
+tfs AS (SELECT * FROM (VALUES """ + ", ".join(f"('{tf}', {sec * 1_000_000})" for tf, sec in TIMEFRAMES.items()) + """)
+        t(tf, us)),
+bars AS (
+  SELECT s.symbol, t.tf, t.us,
+         make_timestamp(CAST(floor(epoch_us(s.timestamp) / t.us) AS BIGINT) * t.us) AS timestamp,
+         arg_min(s.open, s.timestamp) AS open,
+         coalesce(max(s.high) FILTER (WHERE NOT isnan(s.high)), 'NaN'::DOUBLE) AS high,
+         coalesce(min(s.low) FILTER (WHERE NOT isnan(s.low)), 'NaN'::DOUBLE) AS low,
+         arg_max(s.close, s.timestamp) AS close,
+         sum(s.volume) AS volume
+  FROM silver s, tfs t GROUP BY 1, 2, 3, 4
+),
+runs AS (
+  SELECT *, sum(CASE WHEN isfinite(close) THEN 0 ELSE 1 END) OVER (PARTITION BY symbol, tf ORDER BY timestamp) AS run_id
+  FROM bars
+),
+pos AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY symbol, tf, run_id ORDER BY timestamp)
+           - CASE WHEN run_id > 0 THEN 1 ELSE 0 END AS k,
+         CASE WHEN sum(CASE WHEN isfinite(close) THEN 1 ELSE 0 END) OVER w20 = 20 THEN avg(close) OVER w20 END
+           AS close_sma_20
+  FROM runs
+  WINDOW w20 AS (PARTITION BY symbol, tf ORDER BY timestamp ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+ema AS (
+  SELECT symbol, tf, run_id, k, timestamp, close_sma_20 AS e FROM pos WHERE k = 20 AND isfinite(close)
+  UNION ALL
+  SELECT p.symbol, p.tf, p.run_id, p.k, p.timestamp,
+         (CAST(2 AS DOUBLE) / 21) * p.close + (1 - CAST(2 AS DOUBLE) / 21) * ema.e
+  FROM ema JOIN pos p ON p.symbol = ema.symbol AND p.tf = ema.tf AND p.run_id = ema.run_id AND p.k = ema.k + 1
+)
+SELECT p.symbol, p.tf, p.timestamp, p.open, p.high, p.low, p.close, p.volume, p.close_sma_20, ema.e AS close_ema_20,
+       make_timestamp(epoch_us(p.timestamp) + p.us) AS timestamp_close, false AS live
+FROM pos p LEFT JOIN ema ON ema.symbol = p.symbol AND ema.tf = p.tf AND ema.timestamp = p.timestamp"""
