@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import benchmarks, boilerplate, language, personal_data, quality, secrets
+from tidewater.llm import (benchmarks, boilerplate, language, mixing, near_duplicates, passages, personal_data, quality, secrets,
+                           warc)
 from tidewater.sources.inputs import read_input
 
 
@@ -67,3 +68,29 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def boilerplate_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that at least ten sources share."""
     return boilerplate.without_boilerplate(read_input(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of 400 bytes or more, and a digest of the rest."""
+    found = passages.repeated_passages(read_input(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256", "spans")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to, and its text's number of links."""
+    return near_duplicates.near_duplicates(read_input(spark, folder, "documents")).select("doc_id", "group_id", "n_links")
+
+
+def domain_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often every document should be drawn for the domains to meet their target shares."""
+    return mixing.mixed(read_input(spark, folder, "documents"), read_input(spark, folder, "labels"), keep=["doc_id"])
+
+
+def web_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's capture after a round trip through WARC archives."""
+    pages = read_input(spark, folder, "pages")
+    number = pages.schema["page_id"].dataType
+    field = lambda name: F.col("metadata.fields")[name].cast(number)
+    return warc.archived(pages).select(
+        field("page-id").alias("page_id"), "response.payload_bytes", "response.payload_digest", F.col("response.kind").alias("record_type"),
+        field("original-page-id").alias("refers_to"), "response.target", "response.intact")
