@@ -162,7 +162,7 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR, recall: float = 0
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     buckets = staged(buckets.join(shared, "bucket"), "shared-buckets")
     wanted = buckets.select("key").distinct()
-    texts = staged(rows.select("key", "text").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "candidate-texts")
+    texts = staged(rows.select("key", "text").dropDuplicates(["key"]).join(wanted, "key", "left_semi"), "candidate-texts")
     edges = staged(links(buckets, texts, similar), "near-links")
     degree = edges.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
     of = components(edges).join(degree, "key")
