@@ -3,8 +3,8 @@
 A forest of MinHash tries proposes pairs: each tree keys a text by a prefix of its
 signature, and prefixes are as long as the target recall allows.  Proposed pairs are
 verified on the texts themselves.  Inside a bucket texts are compared with a hub instead of
-with each other, so a large group of near copies costs one comparison per member; texts
-unlike the hub go on to the next hub, and the few that are left are compared pair by pair.
+with each other, so a large group of near copies costs one comparison per member; only the
+few texts that this leaves unconnected are compared pair by pair.
 """
 
 from __future__ import annotations
@@ -12,17 +12,19 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import col, staged, with_text_columns
 
 SHINGLE, SIMILAR = 5, 0.8
 TREES, DEEPEST = 40, 12
+#: Low bits kept of each minimum, to tell unlike texts without reading them.
+SKETCH = 4
 
 
 def prefix_length(recall: float, similarity: float = SIMILAR, trees: int = TREES) -> int:
@@ -49,11 +51,11 @@ def shingles(text: str | None) -> set[tuple[bytes, ...]]:
     return set(zip(*(w[i:] for i in range(SHINGLE)), strict=False)) if len(w) >= SHINGLE else {tuple(w)} if w else set()
 
 
-def bucket_keys(text: str | None, prefix: int) -> list[int]:
-    """The text's bucket in each tree; nothing for a text without words."""
+def signature(text: str | None, prefix: int) -> tuple[list[int], list[int]]:
+    """The text's bucket in each tree, and the low bits of its minima; nothing for a text without words."""
     w = words(text)
     if not w:
-        return []
+        return [], []
     ids = np.fromiter(map(zlib.crc32, w), np.uint64, len(w))
     n = min(SHINGLE, len(ids))
     run = np.zeros(len(ids) - n + 1, np.uint64)
@@ -69,7 +71,17 @@ def bucket_keys(text: str | None, prefix: int) -> list[int]:
     for part in least.reshape(TREES, prefix).T.astype(np.uint64):
         key = (key ^ part) * np.uint64(0xBF58476D1CE4E5B9)
         key ^= key >> np.uint64(31)
-    return key.view(np.int64).tolist()
+    bits = np.zeros((SKETCH, -(-len(least) // 64) * 64), np.uint8)
+    bits[:, :len(least)] = (least >> np.arange(SKETCH, dtype=np.uint32)[:, None]) & np.uint32(1)
+    return key.view(np.int64).tolist(), np.packbits(bits).view(np.int64).tolist()
+
+
+def plausible(a: Column, b: Column, minima: int, similar: float) -> Column:
+    """False if the sketches differ in more minima than similar texts do but once in 30,000 pairs."""
+    words_, differ = -(-minima // 64), (1 - similar) * (1 - 0.5**SKETCH)
+    most = minima * differ + 4 * math.sqrt(minima * differ * (1 - differ))
+    apart = (F.bit_count(reduce(Column.bitwiseOR, (a[i + k * words_].bitwiseXOR(b[i + k * words_]) for k in range(SKETCH)))) for i in range(words_))
+    return reduce(Column.__add__, apart) <= most
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -91,35 +103,60 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return staged(rows.mapInArrow(measure, "a binary, b binary, similarity double"), "verified-pairs")
 
 
-def links(buckets: DataFrame, texts: DataFrame, similar: float, hub_rounds: int = 2) -> DataFrame:
-    """``a, b`` of verified pairs that connect all similar texts which share a bucket.
+def with_hubs(buckets: DataFrame) -> DataFrame:
+    """Adds ``hub`` to the rows of buckets: the member that shares most buckets with other texts.
+
+    The original of many edited copies is closer to each of them than they are to each other.
+    """
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n"))
+    central = buckets.join(sizes, "bucket").groupBy("key").agg(F.sum("n").alias("n"))
+    hubs = buckets.join(central, "key").groupBy("bucket").agg(F.max(F.struct("n", "key")).alias("hub"))
+    return buckets.join(staged(hubs.select("bucket", "hub.key").withColumnRenamed("key", "hub"), "hubs"), "bucket")
+
+
+def links(buckets: DataFrame, texts: DataFrame, sketches: DataFrame, minima: int, similar: float, hub_rounds: int = 2) -> tuple[DataFrame, DataFrame]:
+    """``a, b`` of verified pairs that connect all similar texts which share a bucket, and ``key, root``.
 
-    Texts similar to the same hub are connected through it.  A text less similar to the hub
-    can still be similar to one of the hub's neighbours, but by the triangle inequality of
-    the Jaccard distance only to one that is far enough from the hub: those are compared too.
+    Each round compares the texts of a bucket with its hub, then leaves out buckets whose
+    texts are all connected.  What remains is compared pair by pair, but only texts not yet
+    connected whose similarities to the hub are near enough (by the triangle inequality of
+    the Jaccard distance no other pair can be similar) and whose sketches are alike.
     """
-    found, open_pairs, reach = [], [], 1 - similar
+    reach, edges, roots = 1 - similar + 1e-9, None, None
     for _ in range(hub_rounds):
-        hubs = buckets.groupBy("bucket").agg(F.min("key").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-        members = buckets.join(hubs, "bucket").where("key <> hub")
-        checked = verified(members.select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct(), texts)
-        found.append(checked)
-        placed = members.join(checked.select(F.col("a").alias("hub"), F.col("b").alias("key"), "similarity"), ["hub", "key"])
-        buckets = staged(placed.where(F.col("similarity") < similar).select("bucket", "key", "similarity"), "open-buckets")
-        edge = placed.where(F.col("similarity").between(similar, 1 - 1e-9)).select("bucket", F.col("key").alias("b"), F.col("similarity").alias("near"))
-        doubtful = buckets.where(F.col("similarity") >= similar - reach).select("bucket", F.col("key").alias("a"), "similarity")
-        open_pairs.append(doubtful.join(edge, "bucket").where(F.col("near") <= F.col("similarity") + reach + 1e-9).select("a", "b"))
-        buckets = buckets.drop("similarity")
-    other = buckets.select("bucket", F.col("key").alias("b"))
-    open_pairs.append(buckets.withColumnRenamed("key", "a").join(other, "bucket").where("a < b").select("a", "b"))
-    rest = open_pairs[0]
-    for more in open_pairs[1:]:
-        rest = rest.union(more)
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    out = verified(rest, texts)
-    for more in found:
-        out = out.union(more)
-    return out.where(F.col("similarity") >= similar).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        members = staged(with_hubs(buckets), "bucket-members")
+        pairs = members.where("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
+        checked = verified(pairs, texts)
+        near = checked.where(F.col("similarity") >= similar).select("a", "b")
+        edges, roots = near if edges is None else edges.union(near), connected(roots, near)
+        placed = (members.join(checked.select(F.col("a").alias("hub"), F.col("b").alias("key"), "similarity"), ["hub", "key"], "left")
+                  .join(roots, "key", "left").select("bucket", "key", F.coalesce("root", "key").alias("root"),
+                                                     F.when(F.col("key") == F.col("hub"), 1.0).otherwise(F.col("similarity")).alias("s")))
+        split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket")
+        placed = staged(placed.join(staged(split, "split-buckets"), "bucket"), "open-buckets")
+        # a hub has met everyone in its bucket
+        buckets = placed.where("s < 1").select("bucket", "key")
+    placed = placed.where("s < 1").join(sketches, "key")
+    a, b = (placed.select("bucket", *(F.col(c).alias(f"{c}_{x}") for c in ("key", "root", "s", "sketch"))) for x in "ab")
+    rest = a.join(b, "bucket").where((F.col("key_a") < F.col("key_b")) & (F.col("root_a") != F.col("root_b"))
+                                     & (F.abs(F.col("s_a") - F.col("s_b")) <= reach)
+                                     & plausible(F.col("sketch_a"), F.col("sketch_b"), minima, similar))
+    more = verified(rest.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), texts)
+    near = more.where(F.col("similarity") >= similar).select("a", "b")
+    return edges.union(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), connected(roots, near)
+
+
+def connected(roots: DataFrame | None, edges: DataFrame) -> DataFrame:
+    """``key, root`` after more links: only the roots that the links join are looked at again."""
+    if roots is None:
+        return components(edges)
+    ends = edges.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    known = staged(roots.join(ends, "key", "full").select("key", F.coalesce("root", "key").alias("root")), "roots")
+    for end in "ab":
+        edges = edges.join(known.select(F.col("key").alias(end), F.col("root").alias(f"root_{end}")), end)
+    merged = components(edges.where("root_a <> root_b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct())
+    moved = merged.select(F.col("key").alias("root"), F.col("root").alias("new"))
+    return staged(known.join(moved, "root", "left").select("key", F.coalesce("new", "root").alias("root")), "roots")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -154,21 +191,24 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR, recall: float = 0
     rows = docs.select(col(id_col).alias("id"), F.unhex(F.md5(text)).alias("key"), text.alias("text"))
 
     def measure(part: pa.RecordBatch) -> dict[str, list]:
-        return {"buckets": [bucket_keys(t, prefix) for t in part.column("text").to_pylist()]}
+        made = [signature(t, prefix) for t in part.column("text").to_pylist()]
+        return {"buckets": [b for b, _ in made], "sketch": [s for _, s in made]}
 
-    signed = staged(with_text_columns(rows, "buckets array<long>", measure, ["id", "key"]), "signatures")
+    signed = staged(with_text_columns(rows, "buckets array<long>, sketch array<long>", measure, ["id", "key"]), "signatures")
     distinct = signed.select("key", "buckets").dropDuplicates(["key"])
     buckets = distinct.select(F.explode("buckets").alias("bucket"), "key")
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     buckets = staged(buckets.join(shared, "bucket"), "shared-buckets")
     wanted = buckets.select("key").distinct()
     texts = staged(rows.select("key", "text").dropDuplicates(["key"]).join(wanted, "key", "left_semi"), "candidate-texts")
-    edges = staged(links(buckets, texts, similar), "near-links")
+    sketches = staged(signed.select("key", "sketch").dropDuplicates(["key"]).join(wanted, "key", "left_semi"), "sketches")
+    edges, roots = links(buckets, texts, sketches, TREES * prefix, similar)
     degree = edges.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
-    of = components(edges).join(degree, "key")
+    of = staged(roots.join(degree, "key"), "linked-texts")
     placed = signed.select("id", "key").join(of, "key", "left").select(
         "id", "key", F.coalesce("root", "key").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     names = placed.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "key")).alias("first"))
+    names = staged(names, "group-names")  # a plain join lets Spark split a very large group
     return placed.join(names, "root").select(F.col("id").alias(id_col), F.col("key").alias("text_key"), F.col("first.id").alias("group_id"),
                                              F.col("first.key").alias("group_key"), "n_links")
 
