@@ -24,7 +24,7 @@ from tidewater.llm.common import col, staged, with_text_columns
 SHINGLE, SIMILAR = 5, 0.8
 TREES, DEEPEST = 40, 12
 #: Low bits kept of each minimum, to tell unlike texts without reading them.
-SKETCH = 4
+SKETCH = 8
 
 
 def prefix_length(recall: float, similarity: float = SIMILAR, trees: int = TREES) -> int:
