@@ -82,6 +82,8 @@ def rolling_sum(column: str, n: int, name: str | None = None) -> Feature:
 
 def ema_memory(n: int) -> int:
     """Rows after which an EMA's dependence on older state is below 1e-18 of its size."""
+    if n <= 1:  # the average is the value itself
+        return 1
     decay = 1.0 - 2.0 / (n + 1.0)
     return int(math.ceil(math.log(1e-18) / math.log(decay)))
 

@@ -208,7 +208,8 @@ def land_acreage(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
 def land_gas_silver(spark: SparkSession, folder: str, lake: Lake, symbol: str = "ETH") -> DataFrame:
     hist = read_table(spark, ingest_gas_history(spark, read_input(spark, folder, "gas_history"), lake, symbol))
     samples = read_table(spark, ingest_gas_snapshots(spark, read_input(spark, folder, "gas_snapshots"), lake, symbol))
-    return read_table(spark, build_gas_silver(spark, lake, hist, samples, symbol))
+    own = F.col("symbol") == symbol
+    return read_table(spark, build_gas_silver(spark, lake, hist.where(own), samples.where(own), symbol)).where(own)
 
 
 # ---------------------------------------------------------------- DuckDB reference SQL

@@ -200,7 +200,7 @@ def weather_days(responses: DataFrame) -> DataFrame:
     )
     return exploded.select(
         "symbol",
-        F.to_timestamp(F.col("__day"), "yyyy-MM-dd").alias("timestamp"),
+        F.try_to_timestamp(F.col("__day"), F.lit("yyyy-MM-dd")).alias("timestamp"),
         *[c.alias(n) for n, c in pos_values.items()],
         "requested_at",
     ).where(F.col("timestamp").isNotNull())

@@ -67,23 +67,30 @@ class Lake:
 
 
 _STAGED_ROOTS: dict[tuple[str, str], str] = {}
-_DONE: dict[tuple[str, str], DataFrame] = {}
+_DONE: dict[tuple[str, str], tuple[object, DataFrame]] = {}
+
+
+def landed_size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """Number and total size of the files in a landing folder; both grow when data lands."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path)
+    return found.getFileCount(), found.getLength()
 
 
 def once_per_lake(step: str):
-    """Decorate ``fn(spark, folder, lake) -> DataFrame`` so it runs once per lake root.
+    """Decorate ``fn(spark, folder, lake) -> DataFrame`` so it runs once per state of the folder.
 
-    ``fn`` writes a table and returns a read of it; later calls for the same lake get
-    that read back (the table does not change afterwards).
+    ``fn`` merges the landed input into a table and returns a read of it.  Later calls for
+    the same lake get that read back until more data lands; then ``fn`` merges again.
     """
     def wrap(fn):
         def run(spark, folder, lake, *args, **kwargs):
             if args or kwargs:
                 return fn(spark, folder, lake, *args, **kwargs)
-            key = (lake.root, step)
-            if key not in _DONE:
-                _DONE[key] = fn(spark, folder, lake)
-            return _DONE[key]
+            key, state = (lake.root, step), (folder, *landed_size(spark, folder))
+            if key not in _DONE or _DONE[key][0] != state:
+                _DONE[key] = state, fn(spark, folder, lake)
+            return _DONE[key][1]
         run.__name__ = fn.__name__
         run.__doc__ = fn.__doc__
         return run
