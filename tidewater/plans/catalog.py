@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.plans import crop, fx, gas, klines, ml
 from tidewater.sources.lake import LAYERS, Lake, read_table
 
 CATALOG_SCHEMA = ("layer string, table string, rows bigint, n_symbols bigint, last_update timestamp, "
@@ -60,16 +61,10 @@ def table_summary(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def build_lake(spark: SparkSession, folder: str, lake: Lake) -> None:
-    """Run the project's ingest, silver and gold jobs over an input folder into ``lake``."""
-    from tidewater.plans import feeds, fx, klines
-
-    silver = klines.prepare_silver(spark, folder, lake)
-    klines.write_gold(spark, klines.build_gold(silver, "5m"), lake, "momentum", "5m")
-    fx.build_gold_fx(spark, folder, lake)
-    feeds.land_macro(spark, folder, lake)
-    feeds.land_acreage(spark, folder, lake)
-    feeds.land_weather(spark, folder, lake)
-    feeds.land_gas_silver(spark, folder, lake)
+    """Run the ingest, silver and gold jobs over an input folder, all into ``lake``."""
+    klines.write_gold(spark, klines.build_gold(klines.prepare_silver(spark, folder, lake), "5m"), lake, "momentum", "5m")
+    for job in (klines.multi_timeframe_gold, fx.gold_fx, fx.gold_macro, gas.gold_gas, crop.gold_crop_stress, ml.gold_ml_signal):
+        job(spark, folder, lake=lake)
 
 
 def table_summary_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,7 +146,8 @@ def gold_momentum(spark: SparkSession, folder: str, symbols=None, as_of=None) ->
     return rebuild_gold(spark, folder, lake, "momentum", "5m", as_of, symbols).select(*GOLD_COLUMNS[:-2])
 
 
-def multi_timeframe_gold(spark: SparkSession, folder: str, as_of=None, timeframes=None) -> DataFrame:
+def multi_timeframe_gold(spark: SparkSession, folder: str, as_of=None, timeframes=None,
+                         lake: Lake | None = None) -> DataFrame:
     """Gold bars with moving averages for every symbol at every timeframe, one table per timeframe.
 
     All timeframes are resampled in one aggregation and get their features in one
@@ -159,8 +160,8 @@ def multi_timeframe_gold(spark: SparkSession, folder: str, as_of=None, timeframe
     from tidewater.operators.bars import as_timestamp
     from tidewater.operators.resample import resample_timeframes
 
-    lake = Lake.fresh(spark, "multi_timeframe_gold")
-    silver = prepare_silver(spark, folder, Lake.staged(spark, folder))
+    layers, lake = Lake.of_job(spark, folder, "multi_timeframe_gold", lake)
+    silver = prepare_silver(spark, folder, layers)
     tfs = {tf: TIMEFRAMES[tf] for tf in (timeframes or ALL_TIMEFRAMES)}
     bars = resample_timeframes(silver.select(*GOLD_BAR_COLUMNS), tfs, as_of=as_timestamp(as_of))
     gold = add_features(bars, default_features(), keys=("symbol", "tf"))

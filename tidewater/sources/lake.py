@@ -59,6 +59,11 @@ class Lake:
             _STAGED_ROOTS[key] = fresh_lake_path(spark, "staged")
         return cls(_STAGED_ROOTS[key])
 
+    @classmethod
+    def of_job(cls, spark: SparkSession, folder: str, name: str, lake: "Lake | None" = None) -> tuple["Lake", "Lake"]:
+        """Where a job reads landed layers, and where it writes its table: ``lake`` for both, if given."""
+        return (lake, lake) if lake else (cls.staged(spark, folder), cls.fresh(spark, name))
+
     def path(self, layer: str, name: str, timeframe: str | None = None) -> str:
         if layer not in LAYERS and not layer.startswith("_"):
             raise ValueError(f"unknown layer {layer!r}")
@@ -77,6 +82,12 @@ def landed_size(spark: SparkSession, folder: str) -> tuple[int, int]:
     return found.getFileCount(), found.getLength()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at a path."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def once_per_lake(step: str):
     """Decorate ``fn(spark, folder, lake) -> DataFrame`` so it runs once per state of the folder.
 
