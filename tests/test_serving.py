@@ -5,7 +5,7 @@ import os
 
 from tidewater.operators import ml as model_ops
 from tidewater.operators.raster import season_series
-from tidewater.plans import catalog, ml
+from tidewater.plans import catalog, fx, ml
 from tidewater.sources.lake import Lake
 
 
@@ -41,3 +41,14 @@ def test_pixels_without_data_stay_out_of_wheat_means(spark):
     cover = spark.createDataFrame([("A", 2024, 0, 0, 24)], "area_id string, year int, cell_row int, cell_col int, class_code int")
     row = season_series(pixels, cover).first()
     assert row.n_raw == 2 and abs(row.ndvi_raw - 0.4 / 0.600001) < 1e-6
+
+
+def test_broker_minute_bars_have_each_minute_once_and_add_up(spark, sf0001):
+    rows = fx.quote_minute_bars_gold(spark, sf0001).collect()
+    one = {(r.symbol, r.timestamp): r for r in rows if r.tf == "1m"}
+    five = [r for r in rows if r.tf == "5m"]
+    assert one and five and len(one) + len(five) == len(rows)
+    for bar in five:
+        minutes = [one[k] for i in range(5) if (k := (bar.symbol, bar.timestamp + dt.timedelta(minutes=i))) in one]
+        assert bar.open == minutes[0].open and bar.close == minutes[-1].close
+        assert abs(bar.volume - sum(m.volume for m in minutes)) < 1e-6

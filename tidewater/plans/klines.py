@@ -148,11 +148,17 @@ def gold_momentum(spark: SparkSession, folder: str, symbols=None, as_of=None) ->
 
 def multi_timeframe_gold(spark: SparkSession, folder: str, as_of=None, timeframes=None,
                          lake: Lake | None = None) -> DataFrame:
-    """Gold bars with moving averages for every symbol at every timeframe, one table per timeframe.
+    """Gold bars with moving averages for every symbol at every timeframe, one table per timeframe."""
+    layers, lake = Lake.of_job(spark, folder, "multi_timeframe_gold", lake)
+    return timeframe_tables(spark, prepare_silver(spark, folder, layers), lake, "bars", timeframes or ALL_TIMEFRAMES, as_of)
+
+
+def timeframe_tables(spark: SparkSession, silver: DataFrame, lake: Lake, name: str, timeframes, as_of=None) -> DataFrame:
+    """Write minute bars to ``gold/<name>/<tf>`` for each timeframe; returns all of them with ``tf``.
 
     All timeframes are resampled in one aggregation and get their features in one
     blocked pass keyed by (symbol, timeframe); the result is checkpointed once and each
-    timeframe's rows are merged into their own gold table.  The eight merges are
+    timeframe's rows are merged into their own gold table.  The merges are
     independent jobs over the checkpoint, so they are submitted together from a thread
     pool and the scheduler runs their tasks side by side.
     """
@@ -160,9 +166,7 @@ def multi_timeframe_gold(spark: SparkSession, folder: str, as_of=None, timeframe
     from tidewater.operators.bars import as_timestamp
     from tidewater.operators.resample import resample_timeframes
 
-    layers, lake = Lake.of_job(spark, folder, "multi_timeframe_gold", lake)
-    silver = prepare_silver(spark, folder, layers)
-    tfs = {tf: TIMEFRAMES[tf] for tf in (timeframes or ALL_TIMEFRAMES)}
+    tfs = {tf: TIMEFRAMES[tf] for tf in timeframes}
     bars = resample_timeframes(silver.select(*GOLD_BAR_COLUMNS), tfs, as_of=as_timestamp(as_of))
     gold = add_features(bars, default_features(), keys=("symbol", "tf"))
     gold = partition_columns(gold.withColumns({
@@ -170,7 +174,7 @@ def multi_timeframe_gold(spark: SparkSession, folder: str, as_of=None, timeframe
     }), with_ingested_at=False).checkpoint(eager=True)
 
     def merge_one(tf: str) -> str:
-        return write_gold(spark, gold.where(F.col("tf") == tf).drop("tf"), lake, "bars", tf)
+        return write_gold(spark, gold.where(F.col("tf") == tf).drop("tf"), lake, name, tf)
 
     with ThreadPoolExecutor(max_workers=len(tfs)) as pool:
         paths = dict(zip(tfs, pool.map(merge_one, tfs)))

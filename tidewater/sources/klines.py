@@ -108,14 +108,18 @@ def archive_to_bars(lines: DataFrame) -> DataFrame:
 REST_PAYLOAD_TYPE = "array<array<string>>"
 
 
-def rest_payload_to_bars(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """REST kline payloads (JSON text of positional arrays, with ``symbol``) to bars."""
+def rest_payload_to_bars(payloads: DataFrame, payload_col: str = "payload", keep: tuple[str, ...] = ()) -> DataFrame:
+    """REST kline payloads (JSON text of positional arrays, with ``symbol``) to bars.
+
+    Bars carry the ``keep`` columns of their payload; a payload that is no JSON list gives none.
+    """
     arrays = F.from_json(F.col(payload_col), REST_PAYLOAD_TYPE)
     k = F.col("k")
     return (
-        payloads.select("symbol", F.explode(arrays).alias("k"))
+        payloads.select("symbol", *keep, F.explode(arrays).alias("k"))
         .select(
             "symbol",
+            *keep,
             F.timestamp_millis(k[0].try_cast("long")).alias("timestamp"),
             F.timestamp_millis(k[6].try_cast("long")).alias("timestamp_close"),
             k[1].try_cast("double").alias("open"),
