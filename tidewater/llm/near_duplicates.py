@@ -1,10 +1,12 @@
 """Near-duplicate documents by the Jaccard similarity of their five-word shingles.
 
-A forest of MinHash tries proposes pairs: each tree keys a text by a prefix of its
-signature, and prefixes are as long as the target recall allows.  Proposed pairs are
-verified on the texts themselves.  Inside a bucket texts are compared with a hub instead of
-with each other, so a large group of near copies costs one comparison per member; only the
-few texts that this leaves unconnected are compared pair by pair.
+A forest of MinHash tries proposes pairs: each tree orders the texts by a signature of its
+own, and texts below one node share a prefix of it.  The search starts at long prefixes,
+which only close copies share, and shortens them until pairs at the threshold meet with the
+target recall; nodes whose texts are all connected by then are not looked at again.
+Proposed pairs are verified on the texts themselves.  Below a node texts are compared with
+a hub instead of with each other, so a large group of near copies costs one comparison per
+member; only the few texts that this leaves unconnected are compared pair by pair.
 """
 
 from __future__ import annotations
@@ -27,10 +29,13 @@ TREES, DEEPEST = 40, 12
 SKETCH = 8
 
 
-def prefix_length(recall: float, similarity: float = SIMILAR, trees: int = TREES) -> int:
-    """The longest prefix at which a pair this similar shares a bucket with probability ``recall``."""
+def prefix_lengths(recall: float, similarity: float = SIMILAR, trees: int = TREES) -> list[int]:
+    """Prefixes to search, from the full signature to the longest that reaches the target.
+
+    At the last one a pair this similar shares a node of some tree with probability ``recall``.
+    """
     fits = (k for k in range(DEEPEST, 0, -1) if 1 - (1 - similarity**k) ** trees >= recall)
-    return next(fits, 1)
+    return sorted({DEEPEST, next(fits, 1)}, reverse=True)
 
 
 @lru_cache(maxsize=4)
@@ -51,8 +56,11 @@ def shingles(text: str | None) -> set[tuple[bytes, ...]]:
     return set(zip(*(w[i:] for i in range(SHINGLE)), strict=False)) if len(w) >= SHINGLE else {tuple(w)} if w else set()
 
 
-def signature(text: str | None, prefix: int) -> tuple[list[int], list[int]]:
-    """The text's bucket in each tree, and the low bits of its minima; nothing for a text without words."""
+def signature(text: str | None, prefixes: list[int]) -> tuple[list[list[int]], list[int]]:
+    """The text's nodes in each tree, one per prefix, and the low bits of its minima.
+
+    Both are empty for a text without words.
+    """
     w = words(text)
     if not w:
         return [], []
@@ -63,17 +71,19 @@ def signature(text: str | None, prefix: int) -> tuple[list[int], list[int]]:
         run = (run ^ ids[i:len(ids) - n + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
         run ^= run >> np.uint64(32)
     run = np.unique(run.astype(np.uint32))
-    times, plus = permutations(TREES * prefix)
-    least = np.full(TREES * prefix, 0xFFFFFFFF, np.uint32)
+    times, plus = permutations(TREES * DEEPEST)
+    least = np.full(TREES * DEEPEST, 0xFFFFFFFF, np.uint32)
     for start in range(0, len(run), 512):
         np.minimum(least, (run[start:start + 512] * times + plus).min(1), out=least)
     key = np.arange(1, TREES + 1, dtype=np.uint64)
-    for part in least.reshape(TREES, prefix).T.astype(np.uint64):
+    nodes = {}
+    for depth, part in enumerate(least.reshape(TREES, DEEPEST).T.astype(np.uint64), 1):
         key = (key ^ part) * np.uint64(0xBF58476D1CE4E5B9)
         key ^= key >> np.uint64(31)
+        nodes[depth] = key.view(np.int64)
     bits = np.zeros((SKETCH, -(-len(least) // 64) * 64), np.uint8)
     bits[:, :len(least)] = (least >> np.arange(SKETCH, dtype=np.uint32)[:, None]) & np.uint32(1)
-    return key.view(np.int64).tolist(), np.packbits(bits).view(np.int64).tolist()
+    return np.stack([nodes[n] for n in prefixes], 1).tolist(), np.packbits(bits).view(np.int64).tolist()
 
 
 def plausible(a: Column, b: Column, minima: int, similar: float) -> Column:
@@ -104,43 +114,54 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def with_hubs(buckets: DataFrame) -> DataFrame:
-    """Adds ``hub`` to the rows of buckets: the member that shares most buckets with other texts.
+    """Adds ``hub`` to the rows of buckets with company: the member that shares most buckets with other texts.
 
     The original of many edited copies is closer to each of them than they are to each other.
     """
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n"))
     central = buckets.join(sizes, "bucket").groupBy("key").agg(F.sum("n").alias("n"))
-    hubs = buckets.join(central, "key").groupBy("bucket").agg(F.max(F.struct("n", "key")).alias("hub"))
+    hubs = buckets.join(central, "key").groupBy("bucket").agg(F.max(F.struct("n", "key")).alias("hub"), F.count("*").alias("members")).where("members > 1")
     return buckets.join(staged(hubs.select("bucket", "hub.key").withColumnRenamed("key", "hub"), "hubs"), "bucket")
 
 
-def links(buckets: DataFrame, texts: DataFrame, sketches: DataFrame, minima: int, similar: float, hub_rounds: int = 2) -> tuple[DataFrame, DataFrame]:
-    """``a, b`` of verified pairs that connect all similar texts which share a bucket, and ``key, root``.
+def unconnected(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of buckets whose texts are not all connected yet, with each text's ``root``."""
+    placed = staged(buckets.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")), "placed-texts")
+    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return staged(placed.join(staged(split.select("bucket"), "split-buckets"), "bucket"), "open-buckets")
+
+
+def links(forest: DataFrame, levels: int, texts: DataFrame, sketches: DataFrame, similar: float, hub_rounds: int = 2) -> tuple[DataFrame, DataFrame]:
+    """``a, b`` of verified pairs that connect all similar texts which share a node, and ``key, root``.
 
-    Each round compares the texts of a bucket with its hub, then leaves out buckets whose
-    texts are all connected.  What remains is compared pair by pair, but only texts not yet
-    connected whose similarities to the hub are near enough (by the triangle inequality of
-    the Jaccard distance no other pair can be similar) and whose sketches are alike.
+    ``forest`` has a row per text and tree with its ``nodes`` at ``levels`` prefixes, longest
+    first.  Each round compares the texts of a bucket (a node at one prefix) with its hub,
+    then leaves out buckets whose texts are all connected.  What the shortest prefix still
+    leaves is compared pair by pair, but only texts not yet connected whose similarities to
+    the hub are near enough (by the triangle inequality of the Jaccard distance no other
+    pair can be similar) and whose sketches are alike.
     """
     reach, edges, roots = 1 - similar + 1e-9, None, None
-    for _ in range(hub_rounds):
-        members = staged(with_hubs(buckets), "bucket-members")
-        pairs = members.where("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
-        checked = verified(pairs, texts)
-        near = checked.where(F.col("similarity") >= similar).select("a", "b")
-        edges, roots = near if edges is None else edges.union(near), connected(roots, near)
-        placed = (members.join(checked.select(F.col("a").alias("hub"), F.col("b").alias("key"), "similarity"), ["hub", "key"], "left")
-                  .join(roots, "key", "left").select("bucket", "key", F.coalesce("root", "key").alias("root"),
-                                                     F.when(F.col("key") == F.col("hub"), 1.0).otherwise(F.col("similarity")).alias("s")))
-        split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket")
-        placed = staged(placed.join(staged(split, "split-buckets"), "bucket"), "open-buckets")
-        # a hub has met everyone in its bucket
-        buckets = placed.where("s < 1").select("bucket", "key")
-    placed = placed.where("s < 1").join(sketches, "key")
+    for level in range(levels):
+        buckets = forest.select(F.col("nodes")[level].alias("bucket"), "key")
+        if level:
+            buckets = unconnected(buckets, roots).drop("root")
+        for _ in range(1 if level < levels - 1 else hub_rounds):
+            members = staged(with_hubs(buckets), "bucket-members")
+            pairs = members.where("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
+            checked = verified(pairs, texts)
+            near = checked.where(F.col("similarity") >= similar).select("a", "b")
+            edges, roots = near if edges is None else edges.union(near), connected(roots, near)
+            if level == levels - 1:
+                met = members.join(checked.withColumnsRenamed({"a": "hub", "b": "key"}), ["hub", "key"], "left")
+                # a hub has met everyone in its bucket, also for texts of the same shingles
+                placed = unconnected(met, roots).where("similarity < 1").withColumnRenamed("similarity", "s")
+                buckets = placed.select("bucket", "key")
+    placed = placed.join(sketches, "key")
     a, b = (placed.select("bucket", *(F.col(c).alias(f"{c}_{x}") for c in ("key", "root", "s", "sketch"))) for x in "ab")
     rest = a.join(b, "bucket").where((F.col("key_a") < F.col("key_b")) & (F.col("root_a") != F.col("root_b"))
                                      & (F.abs(F.col("s_a") - F.col("s_b")) <= reach)
-                                     & plausible(F.col("sketch_a"), F.col("sketch_b"), minima, similar))
+                                     & plausible(F.col("sketch_a"), F.col("sketch_b"), TREES * DEEPEST, similar))
     more = verified(rest.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), texts)
     near = more.where(F.col("similarity") >= similar).select("a", "b")
     return edges.union(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), connected(roots, near)
@@ -186,23 +207,23 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR, recall: float = 0
     the verified pairs of the text that hold the group together, not all similar pairs.  Null
     texts count as empty; texts without words are similar only to equal texts.
     """
-    prefix = prefix_length(recall, similar)
+    prefixes = prefix_lengths(recall, similar)
     text = F.coalesce(col(text_col), F.lit(""))
     rows = docs.select(col(id_col).alias("id"), F.unhex(F.md5(text)).alias("key"), text.alias("text"))
 
     def measure(part: pa.RecordBatch) -> dict[str, list]:
-        made = [signature(t, prefix) for t in part.column("text").to_pylist()]
-        return {"buckets": [b for b, _ in made], "sketch": [s for _, s in made]}
-
-    signed = staged(with_text_columns(rows, "buckets array<long>, sketch array<long>", measure, ["id", "key"]), "signatures")
-    distinct = signed.select("key", "buckets").dropDuplicates(["key"])
-    buckets = distinct.select(F.explode("buckets").alias("bucket"), "key")
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    buckets = staged(buckets.join(shared, "bucket"), "shared-buckets")
-    wanted = buckets.select("key").distinct()
+        made = [signature(t, prefixes) for t in part.column("text").to_pylist()]
+        return {"trees": [t for t, _ in made], "sketch": [s for _, s in made]}
+
+    signed = staged(with_text_columns(rows, "trees array<array<long>>, sketch array<long>", measure, ["id", "key"]), "signatures")
+    forest = signed.select("key", "trees").dropDuplicates(["key"]).select(F.explode("trees").alias("nodes"), "key")
+    forest = forest.withColumn("bucket", F.element_at("nodes", -1))
+    shared = forest.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    forest = staged(forest.join(shared, "bucket").select("nodes", "key"), "shared-nodes")
+    wanted = forest.select("key").distinct()
     texts = staged(rows.select("key", "text").dropDuplicates(["key"]).join(wanted, "key", "left_semi"), "candidate-texts")
     sketches = staged(signed.select("key", "sketch").dropDuplicates(["key"]).join(wanted, "key", "left_semi"), "sketches")
-    edges, roots = links(buckets, texts, sketches, TREES * prefix, similar)
+    edges, roots = links(forest, len(prefixes), texts, sketches, similar)
     degree = edges.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
     of = staged(roots.join(degree, "key"), "linked-texts")
     placed = signed.select("id", "key").join(of, "key", "left").select(
