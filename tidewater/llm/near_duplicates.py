@@ -25,17 +25,14 @@ from tidewater.llm.common import col, staged, with_text_columns
 
 SHINGLE, SIMILAR = 5, 0.8
 TREES, DEEPEST = 40, 12
-#: Low bits kept of each minimum, to tell unlike texts without reading them.
-SKETCH = 8
+#: Low bits kept of the first minima, to tell unlike texts without reading them.
+SKETCH, SKETCHED = 8, 320
 
 
-def prefix_lengths(recall: float, similarity: float = SIMILAR, trees: int = TREES) -> list[int]:
-    """Prefixes to search, from the full signature to the longest that reaches the target.
-
-    At the last one a pair this similar shares a node of some tree with probability ``recall``.
-    """
+def prefix_length(recall: float, similarity: float = SIMILAR, trees: int = TREES) -> int:
+    """The longest prefix at which a pair this similar shares a node with probability ``recall``."""
     fits = (k for k in range(DEEPEST, 0, -1) if 1 - (1 - similarity**k) ** trees >= recall)
-    return sorted({DEEPEST, next(fits, 1)}, reverse=True)
+    return next(fits, 1)
 
 
 @lru_cache(maxsize=4)
@@ -56,14 +53,14 @@ def shingles(text: str | None) -> set[tuple[bytes, ...]]:
     return set(zip(*(w[i:] for i in range(SHINGLE)), strict=False)) if len(w) >= SHINGLE else {tuple(w)} if w else set()
 
 
-def signature(text: str | None, prefixes: list[int]) -> tuple[list[list[int]], list[int]]:
-    """The text's nodes in each tree, one per prefix, and the low bits of its minima.
+def signature(text: str | None, prefix: int) -> tuple[list[int], list[int], list[int]]:
+    """The text's node in each tree, the path from there to its leaf, and the low bits of its minima.
 
-    Both are empty for a text without words.
+    All are empty for a text without words.
     """
     w = words(text)
     if not w:
-        return [], []
+        return [], [], []
     ids = np.fromiter(map(zlib.crc32, w), np.uint64, len(w))
     n = min(SHINGLE, len(ids))
     run = np.zeros(len(ids) - n + 1, np.uint64)
@@ -76,17 +73,16 @@ def signature(text: str | None, prefixes: list[int]) -> tuple[list[list[int]], l
     for start in range(0, len(run), 512):
         np.minimum(least, (run[start:start + 512] * times + plus).min(1), out=least)
     key = np.arange(1, TREES + 1, dtype=np.uint64)
-    nodes = {}
+    node = key
     for depth, part in enumerate(least.reshape(TREES, DEEPEST).T.astype(np.uint64), 1):
         key = (key ^ part) * np.uint64(0xBF58476D1CE4E5B9)
         key ^= key >> np.uint64(31)
-        nodes[depth] = key.view(np.int64)
-    bits = np.zeros((SKETCH, -(-len(least) // 64) * 64), np.uint8)
-    bits[:, :len(least)] = (least >> np.arange(SKETCH, dtype=np.uint32)[:, None]) & np.uint32(1)
-    return np.stack([nodes[n] for n in prefixes], 1).tolist(), np.packbits(bits).view(np.int64).tolist()
+        node = key if depth == prefix else node
+    bits = (least[:SKETCHED] >> np.arange(SKETCH, dtype=np.uint32)[:, None]) & np.uint32(1)
+    return node.view(np.int64).tolist(), key.astype(np.uint32).view(np.int32).tolist(), np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
 
 
-def plausible(a: Column, b: Column, minima: int, similar: float) -> Column:
+def plausible(a: Column, b: Column, similar: float, minima: int = SKETCHED) -> Column:
     """False if the sketches differ in more minima than similar texts do but once in 30,000 pairs."""
     words_, differ = -(-minima // 64), (1 - similar) * (1 - 0.5**SKETCH)
     most = minima * differ + 4 * math.sqrt(minima * differ * (1 - differ))
@@ -131,28 +127,30 @@ def unconnected(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     return staged(placed.join(staged(split.select("bucket"), "split-buckets"), "bucket"), "open-buckets")
 
 
-def links(forest: DataFrame, levels: int, texts: DataFrame, sketches: DataFrame, similar: float, hub_rounds: int = 2) -> tuple[DataFrame, DataFrame]:
+def links(forest: DataFrame, texts: DataFrame, sketches: DataFrame, similar: float, hub_rounds: int = 2) -> tuple[DataFrame, DataFrame]:
     """``a, b`` of verified pairs that connect all similar texts which share a node, and ``key, root``.
 
-    ``forest`` has a row per text and tree with its ``nodes`` at ``levels`` prefixes, longest
-    first.  Each round compares the texts of a bucket (a node at one prefix) with its hub,
-    then leaves out buckets whose texts are all connected.  What the shortest prefix still
+    ``forest`` has a row per text and tree with its ``node`` and the ``path`` from there to its
+    leaf.  The leaves come first, then the nodes that leaves have not connected.  Each round
+    compares the texts of a bucket (a leaf or node) with its hub, then leaves out buckets
+    whose texts are all connected.  What the shortest prefix still
     leaves is compared pair by pair, but only texts not yet connected whose similarities to
     the hub are near enough (by the triangle inequality of the Jaccard distance no other
     pair can be similar) and whose sketches are alike.
     """
     reach, edges, roots = 1 - similar + 1e-9, None, None
-    for level in range(levels):
-        buckets = forest.select(F.col("nodes")[level].alias("bucket"), "key")
-        if level:
-            buckets = unconnected(buckets, roots).drop("root")
-        for _ in range(1 if level < levels - 1 else hub_rounds):
+    for leaves in (True, False):
+        if leaves:
+            buckets = forest.select(F.xxhash64("node", "path").alias("bucket"), "key")
+        else:
+            buckets = unconnected(forest.select(F.col("node").alias("bucket"), "key"), roots).drop("root")
+        for _ in range(1 if leaves else hub_rounds):
             members = staged(with_hubs(buckets), "bucket-members")
             pairs = members.where("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
             checked = verified(pairs, texts)
             near = checked.where(F.col("similarity") >= similar).select("a", "b")
             edges, roots = near if edges is None else edges.union(near), connected(roots, near)
-            if level == levels - 1:
+            if not leaves:
                 met = members.join(checked.withColumnsRenamed({"a": "hub", "b": "key"}), ["hub", "key"], "left")
                 # a hub has met everyone in its bucket, also for texts of the same shingles
                 placed = unconnected(met, roots).where("similarity < 1").withColumnRenamed("similarity", "s")
@@ -161,7 +159,7 @@ def links(forest: DataFrame, levels: int, texts: DataFrame, sketches: DataFrame,
     a, b = (placed.select("bucket", *(F.col(c).alias(f"{c}_{x}") for c in ("key", "root", "s", "sketch"))) for x in "ab")
     rest = a.join(b, "bucket").where((F.col("key_a") < F.col("key_b")) & (F.col("root_a") != F.col("root_b"))
                                      & (F.abs(F.col("s_a") - F.col("s_b")) <= reach)
-                                     & plausible(F.col("sketch_a"), F.col("sketch_b"), TREES * DEEPEST, similar))
+                                     & plausible(F.col("sketch_a"), F.col("sketch_b"), similar))
     more = verified(rest.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), texts)
     near = more.where(F.col("similarity") >= similar).select("a", "b")
     return edges.union(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), connected(roots, near)
@@ -207,23 +205,23 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR, recall: float = 0
     the verified pairs of the text that hold the group together, not all similar pairs.  Null
     texts count as empty; texts without words are similar only to equal texts.
     """
-    prefixes = prefix_lengths(recall, similar)
+    prefix = prefix_length(recall, similar)
     text = F.coalesce(col(text_col), F.lit(""))
     rows = docs.select(col(id_col).alias("id"), F.unhex(F.md5(text)).alias("key"), text.alias("text"))
 
     def measure(part: pa.RecordBatch) -> dict[str, list]:
-        made = [signature(t, prefixes) for t in part.column("text").to_pylist()]
-        return {"trees": [t for t, _ in made], "sketch": [s for _, s in made]}
-
-    signed = staged(with_text_columns(rows, "trees array<array<long>>, sketch array<long>", measure, ["id", "key"]), "signatures")
-    forest = signed.select("key", "trees").dropDuplicates(["key"]).select(F.explode("trees").alias("nodes"), "key")
-    forest = forest.withColumn("bucket", F.element_at("nodes", -1))
-    shared = forest.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    forest = staged(forest.join(shared, "bucket").select("nodes", "key"), "shared-nodes")
+        made = [signature(t, prefix) for t in part.column("text").to_pylist()]
+        return dict(zip(("nodes", "paths", "sketch"), zip(*made, strict=True), strict=True))
+
+    signed = staged(with_text_columns(rows, "nodes array<long>, paths array<int>, sketch array<long>", measure, ["id", "key"]), "signatures")
+    distinct = signed.select("key", "nodes", "paths").dropDuplicates(["key"])
+    forest = distinct.select("key", F.inline(F.arrays_zip("nodes", "paths")).alias("node", "path"))
+    shared = forest.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
+    forest = staged(forest.join(shared, "node"), "shared-nodes")
     wanted = forest.select("key").distinct()
     texts = staged(rows.select("key", "text").dropDuplicates(["key"]).join(wanted, "key", "left_semi"), "candidate-texts")
     sketches = staged(signed.select("key", "sketch").dropDuplicates(["key"]).join(wanted, "key", "left_semi"), "sketches")
-    edges, roots = links(forest, len(prefixes), texts, sketches, similar)
+    edges, roots = links(forest, texts, sketches, similar)
     degree = edges.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
     of = staged(roots.join(degree, "key"), "linked-texts")
     placed = signed.select("id", "key").join(of, "key", "left").select(
