@@ -36,6 +36,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_count_every_similar_text(spark):
+    base = prose(150)
+    texts = [" ".join(prose(100))]
+    for i in range(600):  # more than two blocks of different copies
+        copy = list(base)
+        for at in RNG.sample(range(150), 1 + i % 4):
+            copy[at] = f"edit{i}"
+        texts.append(" ".join(copy))
+    sets = [near_duplicates.shingles(t) for t in texts]
+    want = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    docs = spark.createDataFrame([*enumerate(texts), (601, texts[1])], "doc_id long, text string")
+    got = {r.doc_id: r.n_links for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == dict(enumerate([*want, want[1]]))
+
+
 def test_boilerplate_keeps_one_copy(spark):
     rows = [(i, f"own line {i}\n footer of all \nshared by few" if i < 4 else f"footer of all\nown {i}", f"s{i}", 5) for i in range(12)]
     rows += [(20, None, "s1", 5), (21, "", None, 5), (22, "footer of all", None, 5)]

@@ -7,6 +7,8 @@ target recall; nodes whose texts are all connected by then are not looked at aga
 Proposed pairs are verified on the texts themselves.  Below a node texts are compared with
 a hub instead of with each other, so a large group of near copies costs one comparison per
 member; only the few texts that this leaves unconnected are compared pair by pair.
+
+How many texts each one is similar to is counted afterwards, over all pairs of a group.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ import math
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,8 @@ SHINGLE, SIMILAR = 5, 0.8
 TREES, DEEPEST = 40, 12
 #: Low bits kept of the first minima, to tell unlike texts without reading them.
 SKETCH, SKETCHED = 8, 320
+#: About the most texts and characters of a block; every two blocks of a group are compared in one go.
+BLOCK, BLOCK_CHARS = 256, 2_000_000
 
 
 def prefix_length(recall: float, similarity: float = SIMILAR, trees: int = TREES) -> int:
@@ -127,8 +133,8 @@ def unconnected(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     return staged(placed.join(staged(split.select("bucket"), "split-buckets"), "bucket"), "open-buckets")
 
 
-def links(forest: DataFrame, texts: DataFrame, sketches: DataFrame, similar: float, hub_rounds: int = 2) -> tuple[DataFrame, DataFrame]:
-    """``a, b`` of verified pairs that connect all similar texts which share a node, and ``key, root``.
+def linked(forest: DataFrame, texts: DataFrame, sketches: DataFrame, similar: float, hub_rounds: int = 2) -> DataFrame:
+    """``key, root`` of all texts that verified pairs connect: similar texts which share a node get one root.
 
     ``forest`` has a row per text and tree with its ``node`` and the ``path`` from there to its
     leaf.  The leaves come first, then the nodes that leaves have not connected.  Each round
@@ -138,7 +144,7 @@ def links(forest: DataFrame, texts: DataFrame, sketches: DataFrame, similar: flo
     the hub are near enough (by the triangle inequality of the Jaccard distance no other
     pair can be similar) and whose sketches are alike.
     """
-    reach, edges, roots = 1 - similar + 1e-9, None, None
+    reach, roots = 1 - similar + 1e-9, None
     for leaves in (True, False):
         if leaves:
             buckets = forest.select(F.xxhash64("node", "path").alias("bucket"), "key")
@@ -148,8 +154,7 @@ def links(forest: DataFrame, texts: DataFrame, sketches: DataFrame, similar: flo
             members = staged(with_hubs(buckets), "bucket-members")
             pairs = members.where("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
             checked = verified(pairs, texts)
-            near = checked.where(F.col("similarity") >= similar).select("a", "b")
-            edges, roots = near if edges is None else edges.union(near), connected(roots, near)
+            roots = connected(roots, checked.where(F.col("similarity") >= similar).select("a", "b"))
             if not leaves:
                 met = members.join(checked.withColumnsRenamed({"a": "hub", "b": "key"}), ["hub", "key"], "left")
                 # a hub has met everyone in its bucket, also for texts of the same shingles
@@ -161,8 +166,7 @@ def links(forest: DataFrame, texts: DataFrame, sketches: DataFrame, similar: flo
                                      & (F.abs(F.col("s_a") - F.col("s_b")) <= reach)
                                      & plausible(F.col("sketch_a"), F.col("sketch_b"), similar))
     more = verified(rest.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), texts)
-    near = more.where(F.col("similarity") >= similar).select("a", "b")
-    return edges.union(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), connected(roots, near)
+    return connected(roots, more.where(F.col("similarity") >= similar).select("a", "b"))
 
 
 def connected(roots: DataFrame | None, edges: DataFrame) -> DataFrame:
@@ -196,14 +200,72 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def in_common(grams: list[np.ndarray], a: np.ndarray, b: np.ndarray, width: int = 4096) -> np.ndarray:
+    """How many shingles each text of the mask ``a`` shares with each text of the mask ``b``."""
+    text = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+    _, gram, n = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+    shared = n[gram] > 1
+    text, gram = text[shared], (np.cumsum(n > 1) - 1)[gram[shared]]
+    order = np.argsort(gram)
+    text, gram = text[order], gram[order]
+    both = np.zeros((a.sum(), b.sum()), np.int64)
+    for start in range(0, int(gram[-1]) + 1 if len(gram) else 0, width):
+        part = slice(*np.searchsorted(gram, (start, start + width)))
+        holds = np.zeros((len(grams), min(width, int(gram[-1]) + 1 - start)), np.float32)
+        holds[text[part], gram[part] - start] = 1
+        both += (holds[a] @ holds[b].T).astype(np.int64)
+    return both
+
+
+def link_counts(roots: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
+    """``key, n_links``: to how many other texts each linked text is similar.
+
+    Similar texts have the same root, so all pairs below each root are compared, by 64-bit
+    hashes of their shingles.  Texts of a large group are dealt into blocks; every two blocks,
+    and each block with itself, meet once in a task, which returns counts and no pairs.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, keys, counts = ("root", "low", "high", "own", "key", "text"), [], []
+        made = lambda: pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(counts, pa.int64())], ["key", "n"])
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in names), strict=True))
+        for (_, low, high), met in groupby(rows, itemgetter(0, 1, 2)):
+            own, key, grams = zip(*((r[3], r[4], np.fromiter(map(hash, shingles(r[5])), np.int64)) for r in met), strict=True)
+            a, b = np.array(own) == low, np.array(own) == high
+            size, n = np.array([len(g) for g in grams]), np.zeros(len(grams), np.int64)
+            both = in_common(grams, a, b)
+            near = both / (size[a][:, None] + size[b] - both) >= similar
+            if low == high:
+                np.fill_diagonal(near, False)
+            else:
+                n[b] = near.sum(0)
+            n[a] = near.sum(1)
+            keys += key
+            counts += n.tolist()
+            if len(keys) >= 4096:
+                yield made()
+                keys, counts = [], []
+        yield made()
+
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("chars") / BLOCK_CHARS))
+    large = roots.join(texts.select("key", "chars"), "key").groupBy("root").agg(blocks.alias("blocks")).where("blocks > 1")
+    dealt = roots.join(staged(large, "large-groups"), "root", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own = F.pmod(F.xxhash64("key"), F.col("blocks")).alias("own")
+    met = dealt.select("root", "key", own, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    rows = (met.select("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "key")
+            .join(texts.select("key", "text"), "key").select("root", "low", "high", "own", "key", "text")
+            .repartition("root", "low", "high").sortWithinPartitions("root", "low", "high"))
+    return rows.mapInArrow(count, "key binary, n long").groupBy("key").agg(F.sum("n").alias("n_links"))
+
+
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR, recall: float = 0.999, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", count_links: bool = True) -> DataFrame:
     """One row per document: its id, ``text_key``, ``group_id``, ``group_key`` and ``n_links``.
 
     Documents whose texts are equal or linked by pairs of at least ``similar`` share a group,
     named by its smallest id (null ids last) and that document's text key.  ``n_links`` counts
-    the verified pairs of the text that hold the group together, not all similar pairs.  Null
-    texts count as empty; texts without words are similar only to equal texts.
+    the different texts of at least that similarity to the document's own; it is left out
+    without ``count_links``.  Null texts count as empty; texts without words are similar only
+    to equal texts.
     """
     prefix = prefix_length(recall, similar)
     text = F.coalesce(col(text_col), F.lit(""))
@@ -219,17 +281,18 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR, recall: float = 0
     shared = forest.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
     forest = staged(forest.join(shared, "node"), "shared-nodes")
     wanted = forest.select("key").distinct()
-    texts = staged(rows.select("key", "text").dropDuplicates(["key"]).join(wanted, "key", "left_semi"), "candidate-texts")
+    texts = rows.select("key", "text", F.length("text").alias("chars")).dropDuplicates(["key"])
+    texts = staged(texts.join(wanted, "key", "left_semi"), "candidate-texts")
     sketches = staged(signed.select("key", "sketch").dropDuplicates(["key"]).join(wanted, "key", "left_semi"), "sketches")
-    edges, roots = links(forest, texts, sketches, similar)
-    degree = edges.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
-    of = staged(roots.join(degree, "key"), "linked-texts")
-    placed = signed.select("id", "key").join(of, "key", "left").select(
-        "id", "key", F.coalesce("root", "key").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    of = linked(forest, texts, sketches, similar)
+    if count_links:
+        of = staged(of.join(link_counts(of, texts, similar), "key"), "linked-texts")
+    n_links = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
+    placed = signed.select("id", "key").join(of, "key", "left").select("id", "key", F.coalesce("root", "key").alias("root"), *n_links)
     names = placed.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "key")).alias("first"))
     names = staged(names, "group-names")  # a plain join lets Spark split a very large group
     return placed.join(names, "root").select(F.col("id").alias(id_col), F.col("key").alias("text_key"), F.col("first.id").alias("group_id"),
-                                             F.col("first.key").alias("group_key"), "n_links")
+                                             F.col("first.key").alias("group_key"), *placed.columns[3:])
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -237,7 +300,7 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Of rows that repeat both its id and its text any one stays.
     """
-    groups = near_duplicates(docs, id_col=id_col, text_col=text_col)
+    groups = near_duplicates(docs, id_col=id_col, text_col=text_col, count_links=False)
     first = groups.select(F.col("group_id").alias("id_"), F.col("group_key").alias("key_")).distinct()
     rows = docs.select(F.struct(*map(col, docs.columns)).alias("row"), col(id_col).alias("id"),
                        F.unhex(F.md5(F.coalesce(col(text_col), F.lit("")))).alias("key"))
