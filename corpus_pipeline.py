@@ -15,7 +15,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that at least ten sources share, but for one copy."""
+    """Cut lines that at least ten sources share and long lines that documents repeat, but for one copy."""
     return boilerplate.without_boilerplate(docs).select(docs.columns)
 
 

@@ -61,6 +61,14 @@ def test_boilerplate_keeps_one_copy(spark):
     assert boilerplate.without_boilerplate(docs, min_sites=14).where("n_removed_lines > 0").count() == 0
 
 
+def test_long_lines_go_from_the_second_document_on(spark):
+    long, short = " ".join(prose(51)), " ".join(prose(50))
+    rows = [(1, f"{long}\n{short}\none", "a"), (2, f" {long}\n{short}\ntwo", "a"), (3, f"{short}\n{long}", "b"), (None, f"{long}\nnone", "a")]
+    rows += [(4, f"{long} x\n{long} x", "a")]
+    got = boilerplate.without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: f"{short}\ntwo", 3: short, None: "none", 4: rows[4][1]}
+
+
 def test_languages_of_held_out_documents(spark, sf0001):
     got = {r.doc_id: r for r in queries.languages(spark, sf0001).collect()}
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").collect()

@@ -66,7 +66,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boilerplate_removed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that at least ten sources share."""
+    """Every document without the lines that at least ten sources share and long lines that others hold too."""
     return boilerplate.without_boilerplate(read_input(spark, folder, "documents"))
 
 
