@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (benchmarks, boilerplate, language, mixing, near_duplicates, passages, personal_data, quality, secrets,
+from tidewater.llm import (benchmarks, boilerplate, byte_pairs, language, mixing, near_duplicates, passages, personal_data, quality, secrets,
                            warc)
 from tidewater.sources.inputs import read_input
 
@@ -94,3 +96,16 @@ def web_captures(spark: SparkSession, folder: str) -> DataFrame:
     return warc.archived(pages).select(
         field("page-id").alias("page_id"), "response.payload_bytes", "response.payload_digest", F.col("response.kind").alias("record_type"),
         field("original-page-id").alias("refers_to"), "response.target", "response.intact")
+
+
+def token_ids(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
+    """Number and digest of every document's BPE token ids, and a digest of the bytes they decode to.
+
+    The ranks are those of ``rank_file``, by default ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR.
+    """
+    path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    vocabulary = byte_pairs.Vocabulary(spark, byte_pairs.read_ranks(path))
+    ids = F.col("ids")
+    return vocabulary.encoded(read_input(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(vocabulary.packed(ids), 256).alias("ids_sha256"),
+        F.sha2(vocabulary.decoded(ids), 256).alias("decoded_sha256"))
