@@ -80,10 +80,22 @@ class Vocabulary:
         self.char_of = {t: chr(FIRST + i) for i, t in enumerate(tokens)}
 
     def joins(self) -> Column:
-        """A literal map from each pair of tokens that form a token to that token and the pair."""
-        of = self.char_of
-        pairs = ((of[t[:i]] + of[t[i:]], c) for t, c in of.items() for i in range(1, len(t)) if t[:i] in of and t[i:] in of)
-        return literal_map(((pair, joined + pair) for pair, joined in pairs))
+        """A literal map from the two tokens that each longer token is joined from to that token and the two.
+
+        The joins inside a token come before its own, so taking tokens by rank finds each pair.
+        """
+        pairs: dict[str, str] = {}
+        for token, joined in self.char_of.items():
+            parts = [self.char_of[token[i:i + 1]] for i in range(len(token))]
+            while len(parts) > 2:
+                found = [(pairs[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in pairs]
+                if not found:
+                    break
+                both, i = min(found)
+                parts[i:i + 2] = both[0]
+            if len(parts) == 2:
+                pairs["".join(parts)] = joined + "".join(parts)
+        return literal_map(pairs.items())
 
     def folded(self, word: Column, joins: Column) -> Column:
         """The tokens of one word, one character each."""
@@ -118,7 +130,7 @@ class Vocabulary:
                 break
             least = at
         chosen = counts.where(F.lit(False) if least is None else level >= least).repartition("word")
-        rows = chosen.select("word", let(self.joins(), lambda joins: self.folded(F.col("word"), joins)))
+        rows = chosen.select("word", let(self.joins(), lambda joins: self.folded(F.col("word"), joins)).alias("tokens"))
         return literal_map(map(tuple, rows.collect()))
 
     def encoded(self, docs: DataFrame, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
