@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (benchmarks, boilerplate, byte_pairs, language, mixing, near_duplicates, passages, personal_data, quality, secrets,
-                           warc)
+                           vector_codes, warc)
+from tidewater.llm.common import staged
 from tidewater.sources.inputs import read_input
 
 
@@ -109,3 +110,13 @@ def token_ids(spark: SparkSession, folder: str, rank_file: str | None = None) ->
     return vocabulary.encoded(read_input(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(vocabulary.packed(ids), 256).alias("ids_sha256"),
         F.sha2(vocabulary.decoded(ids), 256).alias("decoded_sha256"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four codebook entries, with its error, that of all vectors with its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compressed(read_input(spark, folder, "embeddings"), keep=["vec_id", "label"])
+    coded = staged(coded, "coded-vectors")
+    totals = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.sha2(F.lit(books.text() if books else ""), 256).alias("codebooks_sha256"))
