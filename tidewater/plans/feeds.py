@@ -17,7 +17,7 @@ from tidewater.operators.resample import ticks_to_bars
 from tidewater.operators.stitch import source_offset, stitch
 from tidewater.sources import feeds
 from tidewater.sources.inputs import read_input
-from tidewater.sources.lake import Lake, high_water_mark, merge_insert, once_per_lake, read_table
+from tidewater.sources.lake import BAR_KEYS, Lake, dedup_keys, merge_insert, merge_replacing, once_per_lake, read_table
 
 QUOTE_COLUMNS = ["symbol", "timestamp", "open", "high", "low", "close", "volume", "spread_open", "spread_close",
                  "year", "month"]
@@ -29,23 +29,19 @@ def _bronze(df: DataFrame) -> DataFrame:
     return partition_columns(df, with_ingested_at=False)
 
 
-def ingest_quotes(spark: SparkSession, quotes: DataFrame, instruments: DataFrame, lake: Lake,
-                  resume: bool = True) -> str:
-    """Broker price rows -> ``bronze/quotes``; the earliest poll of a bar wins.
+def merge_quotes(spark: SparkSession, quotes: DataFrame, instruments: DataFrame, path: str) -> None:
+    """Merge broker price rows into a table of quote bars; of each bar the earliest poll stays.
 
-    With ``resume``, bars older than the last stored bar of their symbol are not
-    re-read (the high-water mark per symbol is a small table).
+    The table keeps the time of each bar's poll, so polls may land late and in any order.
     """
+    bars = _bronze(feeds.quote_bars(quotes, instruments).drop("resolution")).select(*QUOTE_COLUMNS, "fetched_at")
+    merge_replacing(spark, dedup_keys(bars, BAR_KEYS, prefer=["fetched_at"]), path, lambda new, old: new["fetched_at"] < old["fetched_at"])
+
+
+def ingest_quotes(spark: SparkSession, quotes: DataFrame, instruments: DataFrame, lake: Lake) -> str:
+    """Broker price rows -> ``bronze/quotes``; the earliest poll of a bar wins."""
     path = lake.path("bronze", "quotes")
-    bars = _bronze(feeds.quote_bars(quotes, instruments).drop("resolution"))
-    stored = read_table(spark, path)
-    if resume and stored is not None:
-        hwm = high_water_mark(stored)
-        bars = (bars.join(hwm, "symbol", "left")
-                .where(F.col("last_timestamp").isNull() | (F.col("timestamp") >= F.col("last_timestamp")))
-                .drop("last_timestamp"))
-    merge_insert(spark, bars.select(*QUOTE_COLUMNS, "fetched_at"), path, prefer=["fetched_at"],
-                 drop_after=["fetched_at"])
+    merge_quotes(spark, quotes, instruments, path)
     return path
 
 
@@ -144,22 +140,18 @@ def build_stitched_silver(spark: SparkSession, lake: Lake, broker: DataFrame, da
     """Stitch broker and datafeed minute bars into ``silver/macro`` on the broker's level.
 
     The per-symbol offset (exact median of close differences) is saved as
-    ``silver/offsets``.  Broker rows are merged first, then the shifted datafeed rows,
-    so the broker wins every minute it has.  Prices are cleaned; there is no volume.
+    ``silver/offsets``.  The broker wins every minute it has.  Prices are cleaned; there is
+    no volume.  If later data moves an offset, or brings an earlier poll, the stored rows
+    that it changes are replaced, so a series never lies on two price levels.
     """
     symbols = broker.select("symbol").distinct()
     offsets = source_offset(broker, datafeed, symbols)
     off_path = lake.path("silver", "offsets")
     offsets.write.mode("overwrite").parquet(off_path)
     offsets = read_table(spark, off_path)
-    path = lake.path("silver", "macro")
-    prices = ["open", "high", "low", "close"]
-    b = clean_bars(broker.select("symbol", "timestamp", *prices), prices)
-    merge_insert(spark, partition_columns(b, with_ingested_at=False).select(*STITCHED_COLUMNS), path)
-    all_rows = stitch(broker, datafeed, offsets)
-    shifted = all_rows.join(broker.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti")
-    d = clean_bars(shifted, prices)
-    merge_insert(spark, partition_columns(d, with_ingested_at=False).select(*STITCHED_COLUMNS), path)
+    path, prices = lake.path("silver", "macro"), ["open", "high", "low", "close"]
+    bars = partition_columns(clean_bars(stitch(broker, datafeed, offsets), prices), with_ingested_at=False)
+    merge_replacing(spark, bars.select(*STITCHED_COLUMNS), path, lambda new, old: ~new.eqNullSafe(old))
     return path, off_path
 
 

@@ -104,32 +104,21 @@ def archive_to_bars(lines: DataFrame) -> DataFrame:
     )
 
 
-# Positional REST kline arrays: [open ms, open, high, low, close, volume, close ms, ...].
-REST_PAYLOAD_TYPE = "array<array<string>>"
-
-
 def rest_payload_to_bars(payloads: DataFrame, payload_col: str = "payload", keep: tuple[str, ...] = ()) -> DataFrame:
-    """REST kline payloads (JSON text of positional arrays, with ``symbol``) to bars.
+    """REST kline payloads (JSON lists of positional lists, with ``symbol``) to bars.
 
-    Bars carry the ``keep`` columns of their payload; a payload that is no JSON list gives none.
+    A bar is ``[open ms, open, high, low, close, volume, close ms, ...]``.  Each is read by
+    itself: an element that is no list, or has no open time, gives no bar and harms no other,
+    and a short list leaves its last values null.  A payload that is no JSON list gives none.
+    Bars carry the ``keep`` columns of their payload.
     """
-    arrays = F.from_json(F.col(payload_col), REST_PAYLOAD_TYPE)
-    k = F.col("k")
-    return (
-        payloads.select("symbol", *keep, F.explode(arrays).alias("k"))
-        .select(
-            "symbol",
-            *keep,
-            F.timestamp_millis(k[0].try_cast("long")).alias("timestamp"),
-            F.timestamp_millis(k[6].try_cast("long")).alias("timestamp_close"),
-            k[1].try_cast("double").alias("open"),
-            k[2].try_cast("double").alias("high"),
-            k[3].try_cast("double").alias("low"),
-            k[4].try_cast("double").alias("close"),
-            k[5].try_cast("double").alias("volume"),
-        )
-        .where(F.col("timestamp").isNotNull())
-    )
+    elements = payloads.select("symbol", *keep, F.explode(F.from_json(F.col(payload_col), "array<string>")).alias("element"))
+    lists = elements.where(F.ltrim("element").startswith("[")).withColumn("k", F.from_json("element", "array<string>"))
+    item = lambda i, kind: F.get("k", F.lit(i)).try_cast(kind)
+    return lists.select(
+        "symbol", *keep, F.timestamp_millis(item(0, "long")).alias("timestamp"), F.timestamp_millis(item(6, "long")).alias("timestamp_close"),
+        *(item(i, "double").alias(c) for i, c in enumerate(("open", "high", "low", "close", "volume"), 1)),
+    ).where(F.col("timestamp").isNotNull())
 
 
 def encode_rest_payloads(bars: DataFrame, per: list[str] | None = None) -> DataFrame:

@@ -17,10 +17,11 @@ Both assume one writer per table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -205,6 +206,11 @@ def merge_insert(spark: SparkSession, df: DataFrame, path: str, keys=BAR_KEYS,
     _write(new_rows.select(*stored.columns), path, partition_by, "append", sort_cols)
 
 
+def append_rows(df: DataFrame, path: str, partition_by=BAR_PARTITIONS, sort_by=("timestamp",)) -> None:
+    """Add rows whose keys are known to be new, without looking at the stored ones."""
+    _write(df, path, partition_by, "append", sort_by)
+
+
 def merge_update(spark: SparkSession, df: DataFrame, path: str, keys=BAR_KEYS,
                  partition_by=BAR_PARTITIONS, prefer: list | None = None, sort_by=("timestamp",),
                  latest: bool = False, drop_after=(), unique: bool = False) -> None:
@@ -239,6 +245,27 @@ def merge_update(spark: SparkSession, df: DataFrame, path: str, keys=BAR_KEYS,
         merged.write.mode("overwrite").parquet(path)
 
 
+def merge_replacing(spark: SparkSession, df: DataFrame, path: str, replaces: Callable[[Column, Column], Column], keys=BAR_KEYS,
+                    partition_by=BAR_PARTITIONS, sort_by=("timestamp",)) -> None:
+    """Add rows with new keys, and replace stored rows where ``replaces(new, stored)`` says so.
+
+    The two rows are passed as structs.  ``df`` has one row per key.  Only partitions in which
+    a row is replaced are rewritten; a batch that was merged before changes nothing.
+    """
+    stored = read_table(spark, path)
+    if stored is None:
+        _write(df, path, partition_by, "overwrite", sort_by)
+        return
+    join_keys = [*keys, *(c for c in partition_by if c not in keys)]
+    new, old = (d.select(*join_keys, F.struct(*(d[c] for c in stored.columns)).alias(n)) for d, n in ((df, "new"), (stored, "old")))
+    shared_dir(spark)
+    news = new.join(old, join_keys, "left").where(F.col("old").isNull() | replaces(F.col("new"), F.col("old"))).checkpoint(eager=True)
+    append_rows(news.where("old is null").select("new.*"), path, partition_by, sort_by)
+    changed = news.where("old is not null").select("new.*")
+    if not changed.isEmpty():
+        merge_update(spark, changed, path, keys, partition_by, sort_by=sort_by, unique=True)
+
+
 def high_water_mark(df: DataFrame, key: str = "symbol", time_col: str = "timestamp") -> DataFrame:
     """Latest stored time per key, whatever the row's values."""
     return df.groupBy(key).agg(F.max(time_col).alias("last_timestamp"))
