@@ -2,6 +2,9 @@
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
+from tidewater.operators import stats
 from tidewater.operators.stats import exact_median
 
 
@@ -32,3 +35,11 @@ def test_exact_median_with_a_coarse_sketch(spark):
     df = spark.createDataFrame([("a", v) for v in vals], "k string, v double")
     got = exact_median(df, ["k"], "v", accuracy=10).collect()[0]["median"]
     assert got == float(np.median(vals))
+
+
+def test_exact_median_holds_no_arrays_and_recovers_from_a_bad_bracket(spark, monkeypatch):
+    df = spark.createDataFrame([("a", float(i % 7)) for i in range(4001)] + [("b", float(i)) for i in range(100)], "k string, v double")
+    assert "collect" not in exact_median(df, ["k"], "v")._jdf.queryExecution().toString()
+    # a sketch that misses: both quantiles at the low end
+    monkeypatch.setattr(stats.F, "percentile_approx", lambda *a: F.array(F.min("__v"), F.min("__v")))
+    assert {r.k: r.m for r in exact_median(df, ["k"], "v", name="m").collect()} == {"a": 3.0, "b": 49.5}
