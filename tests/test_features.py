@@ -126,3 +126,28 @@ def test_later_rows_never_change_earlier_features(spark):
     for a, b in zip(short, full):
         for c in ("s", "e", "k"):
             assert _close(a[c], b[c])
+
+
+def _ema_row_by_row(x, n, started):
+    out, run, total, prev = [], 0, 0.0, 0.0
+    for i, v in enumerate(x):
+        value = float("nan")
+        if not math.isfinite(v):
+            run = 0
+        elif i == 0 and not started:
+            run, prev = n, v
+        else:
+            run, total = run + 1, v if run == 0 else total + v
+            if run >= n:
+                value = prev = total / n if run == n else 2 / (n + 1) * v + (1 - 2 / (n + 1)) * prev
+        out.append(value)
+    return out
+
+
+@pytest.mark.parametrize("n", [1, 2, 20, 500])
+@pytest.mark.parametrize("started", [True, False])
+def test_ema_in_steps_equals_row_by_row(n, started):
+    x = np.random.default_rng(n).normal(100, 30, 5000)
+    x[[700, 701, 1500, 4990]] = np.nan, np.inf, np.nan, -np.inf
+    for part in (x, x[701:], x[:3], x[:0]):
+        np.testing.assert_allclose(ema_values(part, n, started), _ema_row_by_row(part, n, started), rtol=1e-12)

@@ -163,30 +163,32 @@ def ema_values(x: np.ndarray, n: int, started: bool = True) -> np.ndarray:
     the series is taken to be mid-run: the state starts at ``x[0]`` and its error decays
     by ``(1 - alpha)`` per row, so after :func:`ema_memory` rows it is below double
     precision.
+
+    A step is linear in the state before it, so many steps in a row are one weighted
+    running sum; only runs of finite values and their parts are looped over.
     """
-    alpha = 2.0 / (n + 1.0)
+    alpha, keep = 2.0 / (n + 1.0), 1.0 - 2.0 / (n + 1.0)
+    # so many steps at once that the weight of the state before them stays above 1e-100
+    steps = 1 if n == 1 else max(1, min(1024, int(-230 / math.log(keep))))
+    weights = keep ** np.arange(1, steps + 1)
     out = np.full(len(x), np.nan)
-    run = 0
-    acc = 0.0
-    prev = 0.0
-    for i, v in enumerate(x.tolist()):
-        if v != v or v in (math.inf, -math.inf):
-            run, acc = 0, 0.0
-            started = True
-            continue
-        if not started:
-            prev, run, started = v, n, True
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], np.isfinite(x).astype(np.int8), [0]))))
+    for first, end in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
+        if first == 0 and not started:
+            prev, at = x[0], 1
+        elif end - first < n:
             continue
-        run += 1
-        if run < n:
-            acc += v
-        elif run == n:
-            acc += v
-            prev = acc / n
-            out[i] = prev
         else:
-            prev = alpha * v + (1.0 - alpha) * prev
-            out[i] = prev
+            at = first + n
+            prev = out[at - 1] = x[first:at].sum() / n
+        if n == 1:
+            out[at:end] = x[at:end]
+            continue
+        for start in range(at, end, steps):
+            part = x[start:min(end, start + steps)]
+            w = weights[:len(part)]
+            out[start:start + len(part)] = w * (prev + np.cumsum(alpha * part / w))
+            prev = out[start + len(part) - 1]
     return out
 
 
