@@ -1,8 +1,11 @@
 """Near duplicates, boilerplate, languages, mixing and WARC captures on small made-up tables."""
 
 import random
+import time
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.llm import boilerplate, language, mixing, near_duplicates, quality, queries, warc
 
@@ -92,6 +95,32 @@ def test_rates_meet_target_shares(spark):
     assert {r.rate for r in mixing.mixed(docs, labels.limit(0)).collect()} == {1.0}
 
 
+def test_rates_of_overlapping_domains_and_targets_out_of_reach(spark):
+    # posteriors made up for this test: every document is partly of each domain
+    rng = np.random.default_rng(6)
+    rows = [(int(n), p.tolist()) for n, p in zip(rng.integers(0, 500, 2000), rng.dirichlet([2, 1, 0.5], 2000), strict=True)]
+    scored = spark.createDataFrame(rows, "n_tokens long, posterior array<double>")
+    shares = lambda r: np.array(scored.agg(*(F.sum(r * F.col("n_tokens") * F.col("posterior")[i]) / F.sum("n_tokens") for i in range(3))).first())
+    met = mixing.fitted_rates(scored, ["a", "b", "c"], {"a": 0.5, "b": 0.4, "c": 0.1})
+    assert shares(met) == pytest.approx([0.5, 0.4, 0.1], abs=1e-4) and scored.where(met < 0).count() == 0
+    alike = scored.withColumn("posterior", F.array(F.lit(0.5), F.lit(0.5), F.lit(0.0)))
+    with pytest.warns(UserWarning, match="no rates meet"):
+        mixing.fitted_rates(alike, ["a", "b", "c"], {"a": 0.9, "b": 0.1})
+
+
+def test_time_for_lines_grows_with_their_number(spark):
+    def seconds(n):
+        text = "\n".join("shared" if i % 2 else f"own {i}" for i in range(n))
+        docs = spark.createDataFrame([(i, text if i == 1 else "shared", f"s{i}") for i in range(12)], "doc_id long, text string, source string")
+        start = time.perf_counter()
+        row = boilerplate.without_boilerplate(docs).where("doc_id = 1").first()
+        assert row.n_removed_lines == n // 2 and row.text == "\n".join(f"own {i}" for i in range(0, n, 2))
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(200_000) < 5 * seconds(50_000) + 5
+
+
 def test_captures_survive_the_round_trip(spark):
     pages = [(1, "http://a.b/c?d", "<p>é\r\n\r\nWARC/1.1\r\n</p>"), (2, None, None), (3, "http://x y\r\n/", ""), (4, "http://a.b/", "same"),
              (9, "http://c.d/", "same"), (9, "http://c.d/", "same"), (None, "u", "same")]

@@ -30,6 +30,12 @@ def line_hashes(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), line_hash)
 
 
+def between(lines: Column, cut: Column) -> Column:
+    """The lines without those at the ascending places ``cut``: what lies between each two of them."""
+    before, after = F.concat(F.array(F.lit(-1)), cut), F.concat(cut, F.array(F.size(lines)))
+    return F.flatten(F.zip_with(before, after, lambda a, b: F.slice(lines, a + 2, b - a - 1)))
+
+
 def spread_lines(docs: DataFrame, min_sites: int, id_col: str, text_col: str, site_col: str) -> DataFrame:
     """``line`` and ``keeper`` (the smallest id that holds it) of the lines to remove.
 
@@ -62,11 +68,12 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10, id_col: str = "doc
     """
     spread = staged(spread_lines(docs, min_sites, id_col, text_col, site_col), "boilerplate-lines")
     key = F.xxhash64(col(text_col), F.lit(7)), F.xxhash64(col(id_col), F.length(col(text_col)))
-    places = docs.select(key[0].alias("k1"), key[1].alias("k2"), col(id_col).alias("id"),
-                         F.posexplode(line_hashes(col(text_col))).alias("at", "line")).where("line is not null")
+    # the keys come first, so that a text is hashed once and not once for each of its lines
+    hashed = docs.select(key[0].alias("k1"), key[1].alias("k2"), col(id_col).alias("id"), line_hashes(col(text_col)).alias("lines"))
+    places = hashed.select("k1", "k2", "id", F.posexplode("lines").alias("at", "line")).where("line is not null")
     cut = (places.join(spread, "line").where("not id <=> keeper")
-           .groupBy("k1", "k2").agg(F.collect_set("at").alias("cut")))
-    kept = F.array_join(F.filter(F.split(col("text_"), "\n"), lambda x, i: ~F.array_contains("cut", i)), "\n")
+           .groupBy("k1", "k2").agg(F.sort_array(F.collect_set("at")).alias("cut")))
+    kept = F.array_join(F.transform(F.array(F.split(col("text_"), "\n")), lambda lines: between(lines, F.col("cut")))[0], "\n")
     columns = [c for c in docs.columns if c.lower() != "n_removed_lines"]
     rows = docs.select(F.struct(*map(col, columns)).alias("row"), col(text_col).alias("text_"), key[0].alias("k1"), key[1].alias("k2"))
     done = rows.join(cut, ["k1", "k2"], "left")

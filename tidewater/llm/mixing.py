@@ -8,6 +8,8 @@ Everything runs on DataFrame functions and Spark's own logistic regression.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -52,30 +54,54 @@ def train(docs: DataFrame, domains: DataFrame, id_col: str, text_col: str, most_
     ]).fit(rows)
 
 
-def fitted_rates(scored: DataFrame, names: list[str], targets: dict[str, float], steps: int = 30, tolerance: float = 1e-4) -> Column:
+def fitted_rates(scored: DataFrame, names: list[str], targets: dict[str, float], tolerance: float = 1e-4, steps: int = 100) -> Column:
     """The rate as an expression over ``n_tokens`` and ``posterior``.
 
-    Each step measures the domains' expected tokens in one aggregation and moves every rate
-    against the gradient, then to zero if negative.  Scaling the error by the inverse of
-    the posteriors' second moments makes a step length of one right.
+    Rates start at one.  Each step measures the domains' expected tokens in one aggregation,
+    adds a step against the gradient to those before it, and projects the rates back to zero
+    or more.  Scaling the error by the inverse of the posteriors' second moments, taken over
+    the documents that still have a rate, makes a step length of one right; it is halved
+    where the error grows.  The fit ends when every share is within ``tolerance`` of its
+    target.  Targets that no rates can meet end it too, with a warning that says what is reached.
     """
     k = range(len(names))
     p = [F.col("posterior")[i] for i in k]
-    sums = scored.agg(F.sum("n_tokens"), *(F.sum(F.col("n_tokens") * p[i] * p[j]) for i in k for j in k)).first()
-    rate = F.lit(1.0)
-    if not sums[0]:
-        return rate
-    moments = np.linalg.pinv(np.array(sums[1:], float).reshape(len(names), -1), rcond=1e-9, hermitian=True)
     weights = np.array([targets.get(n, 0.0) for n in names])
     if not weights.sum():
-        return rate
-    goal = weights / weights.sum() * sums[0]
+        return F.lit(1.0)
+    weights = weights / weights.sum()
+
+    def rate(moved: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), F.lit(1.0) - sum((x * float(m) for x, m in zip(p, moved, strict=True)), F.lit(0.0)))
+
+    def measured(moved: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """All tokens, each domain's share of them at these rates, and the second moments."""
+        r = rate(moved)
+        own = F.when(r > 0, F.col("n_tokens")).otherwise(0)
+        sums = scored.agg(F.sum("n_tokens"), *(F.sum(r * F.col("n_tokens") * x) for x in p), *(F.sum(own * p[i] * p[j]) for i in k for j in k)).first()
+        total = float(sums[0] or 0)
+        found = np.array(sums[1:], float) / total if total else np.zeros(len(names) * (len(names) + 1))
+        return total, found[:len(names)], found[len(names):].reshape(len(names), -1)
+
+    moved = np.zeros(len(names))
+    total, shares, moments = measured(moved)
+    if not total:
+        return F.lit(1.0)
+    length = 1.0
     for _ in range(steps):
-        error = np.array(scored.agg(*(F.sum(rate * F.col("n_tokens") * x) for x in p)).first(), float) - goal
-        if np.abs(error).max() <= tolerance * sums[0]:
+        error = shares - weights
+        if np.abs(error).max() <= tolerance or length < 1e-3:
             break
-        rate = F.greatest(F.lit(0.0), rate - sum((x * float(m) for x, m in zip(p, moments @ error, strict=True)), F.lit(0.0)))
-    return rate
+        further = moved + length * np.linalg.pinv(moments, rcond=1e-9, hermitian=True) @ error
+        _, new_shares, new_moments = measured(further)
+        if np.abs(new_shares - weights).sum() < np.abs(error).sum():
+            moved, shares, moments, length = further, new_shares, new_moments, min(1.0, 2 * length)
+        else:
+            length /= 2
+    if np.abs(shares - weights).max() > tolerance:
+        reached = ", ".join(f"{n} {s:.4f} instead of {w:.4f}" for n, s, w in zip(names, shares, weights, strict=True))
+        warnings.warn(f"no rates meet the target shares; expected: {reached}", stacklevel=2)
+    return rate(moved)
 
 
 def mixed(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None, id_col: str = "doc_id",
