@@ -1,4 +1,8 @@
-"""From raw documents to a weighted training corpus, one written stage after another."""
+"""From raw documents to a weighted training corpus, one written stage after another.
+
+Null and empty texts go with the quality rules, and of repeated rows one stays; empty tables
+give an empty corpus.
+"""
 
 from __future__ import annotations
 
@@ -30,8 +34,13 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the rate at which each document should be drawn; those with rate 0 go."""
-    return mixing.mixed(docs, read_input(spark, sf_dir, "labels")).where("rate > 0")
+    """Add the rate at which each document should be drawn.
+
+    Documents with rate 0 go, and so do those that are most likely toxic and those that the
+    line dedup has emptied.
+    """
+    mixed = mixing.mixed(docs, read_input(spark, sf_dir, "labels"))
+    return mixed.where("rate > 0 and n_tokens > 0 and coalesce(posterior['toxic'], 0) < 0.5")
 
 
 STAGES = [

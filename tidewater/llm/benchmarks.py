@@ -161,7 +161,8 @@ def without_spans(text: str | None, cut: list[int]) -> str | None:
 def decontaminated(docs: DataFrame, benchmark: DataFrame, cut_spans: bool = False) -> DataFrame:
     """Documents that are not contaminated, with their own columns.
 
-    With ``cut_spans`` the documents stay and lose the words of test items instead.
+    With ``cut_spans`` the documents stay and lose the words of test items instead.  A document
+    without a text is never contaminated; copies of a row get the same verdict.
     """
     packed = docs.select(F.struct(*map(col, docs.columns)).alias("row"), "text")
     found = benchmark_hits(packed, benchmark)

@@ -6,31 +6,29 @@ which only close copies share, and shortens them until pairs at the threshold me
 target recall; nodes whose texts are all connected by then are not looked at again.
 Proposed pairs are verified on the texts themselves.  Below a node texts are compared with
 a hub instead of with each other, so a large group of near copies costs one comparison per
-member; only the few texts that this leaves unconnected are compared pair by pair.
+member.  Only the few texts that this leaves unconnected are compared with each other,
+within tasks that return no more links than connect them.
 
 How many texts each one is similar to is counted afterwards, over all pairs of a group.
 """
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import col, staged, with_text_columns
 
 SHINGLE, SIMILAR = 5, 0.8
 TREES, DEEPEST = 40, 12
-#: Low bits kept of the first minima, to tell unlike texts without reading them.
-SKETCH, SKETCHED = 8, 320
 #: About the most texts and characters of a block; every two blocks of a group are compared in one go.
 BLOCK, BLOCK_CHARS = 256, 2_000_000
 
@@ -59,14 +57,11 @@ def shingles(text: str | None) -> set[tuple[bytes, ...]]:
     return set(zip(*(w[i:] for i in range(SHINGLE)), strict=False)) if len(w) >= SHINGLE else {tuple(w)} if w else set()
 
 
-def signature(text: str | None, prefix: int) -> tuple[list[int], list[int], list[int]]:
-    """The text's node in each tree, the path from there to its leaf, and the low bits of its minima.
-
-    All are empty for a text without words.
-    """
+def signature(text: str | None, prefix: int) -> tuple[list[int], list[int]]:
+    """The text's node in each tree and the path from there to its leaf; empty for a text without words."""
     w = words(text)
     if not w:
-        return [], [], []
+        return [], []
     ids = np.fromiter(map(zlib.crc32, w), np.uint64, len(w))
     n = min(SHINGLE, len(ids))
     run = np.zeros(len(ids) - n + 1, np.uint64)
@@ -84,16 +79,7 @@ def signature(text: str | None, prefix: int) -> tuple[list[int], list[int], list
         key = (key ^ part) * np.uint64(0xBF58476D1CE4E5B9)
         key ^= key >> np.uint64(31)
         node = key if depth == prefix else node
-    bits = (least[:SKETCHED] >> np.arange(SKETCH, dtype=np.uint32)[:, None]) & np.uint32(1)
-    return node.view(np.int64).tolist(), key.astype(np.uint32).view(np.int32).tolist(), np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
-
-
-def plausible(a: Column, b: Column, similar: float, minima: int = SKETCHED) -> Column:
-    """False if the sketches differ in more minima than similar texts do but once in 30,000 pairs."""
-    words_, differ = -(-minima // 64), (1 - similar) * (1 - 0.5**SKETCH)
-    most = minima * differ + 4 * math.sqrt(minima * differ * (1 - differ))
-    apart = (F.bit_count(reduce(Column.bitwiseOR, (a[i + k * words_].bitwiseXOR(b[i + k * words_]) for k in range(SKETCH)))) for i in range(words_))
-    return reduce(Column.__add__, apart) <= most
+    return node.view(np.int64).tolist(), key.astype(np.uint32).view(np.int32).tolist()
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -133,18 +119,16 @@ def unconnected(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     return staged(placed.join(staged(split.select("bucket"), "split-buckets"), "bucket"), "open-buckets")
 
 
-def linked(forest: DataFrame, texts: DataFrame, sketches: DataFrame, similar: float, hub_rounds: int = 2) -> DataFrame:
+def linked(forest: DataFrame, texts: DataFrame, similar: float, hub_rounds: int = 2) -> DataFrame:
     """``key, root`` of all texts that verified pairs connect: similar texts which share a node get one root.
 
     ``forest`` has a row per text and tree with its ``node`` and the ``path`` from there to its
     leaf.  The leaves come first, then the nodes that leaves have not connected.  Each round
     compares the texts of a bucket (a leaf or node) with its hub, then leaves out buckets
-    whose texts are all connected.  What the shortest prefix still
-    leaves is compared pair by pair, but only texts not yet connected whose similarities to
-    the hub are near enough (by the triangle inequality of the Jaccard distance no other
-    pair can be similar) and whose sketches are alike.
+    whose texts are all connected.  In what the shortest prefix still leaves, each bucket's
+    texts are compared with each other.
     """
-    reach, roots = 1 - similar + 1e-9, None
+    roots = None
     for leaves in (True, False):
         if leaves:
             buckets = forest.select(F.xxhash64("node", "path").alias("bucket"), "key")
@@ -160,13 +144,7 @@ def linked(forest: DataFrame, texts: DataFrame, sketches: DataFrame, similar: fl
                 # a hub has met everyone in its bucket, also for texts of the same shingles
                 placed = unconnected(met, roots).where("similarity < 1").withColumnRenamed("similarity", "s")
                 buckets = placed.select("bucket", "key")
-    placed = placed.join(sketches, "key")
-    a, b = (placed.select("bucket", *(F.col(c).alias(f"{c}_{x}") for c in ("key", "root", "s", "sketch"))) for x in "ab")
-    rest = a.join(b, "bucket").where((F.col("key_a") < F.col("key_b")) & (F.col("root_a") != F.col("root_b"))
-                                     & (F.abs(F.col("s_a") - F.col("s_b")) <= reach)
-                                     & plausible(F.col("sketch_a"), F.col("sketch_b"), similar))
-    more = verified(rest.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), texts)
-    return connected(roots, more.where(F.col("similarity") >= similar).select("a", "b"))
+    return connected(roots, links(placed.select(F.col("bucket").alias("group"), "key"), texts, similar))
 
 
 def connected(roots: DataFrame | None, edges: DataFrame) -> DataFrame:
@@ -217,27 +195,64 @@ def in_common(grams: list[np.ndarray], a: np.ndarray, b: np.ndarray, width: int
     return both
 
 
+def meetings(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of each group (``group, key``) so that every two of them meet in one task.
+
+    Texts of a large group are dealt into blocks; every two blocks, and each block with
+    itself, meet once, sorted together as ``group, low, high`` with each text's ``own`` block.
+    """
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("chars") / BLOCK_CHARS))
+    large = groups.join(texts.select("key", "chars"), "key").groupBy("group").agg(blocks.alias("blocks")).where("blocks > 1")
+    dealt = groups.join(staged(large, "large-groups"), "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own = F.pmod(F.xxhash64("key"), F.col("blocks")).alias("own")
+    met = dealt.select("group", "key", own, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    return (met.select("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "key")
+            .join(texts.select("key", "text"), "key").select("group", "low", "high", "own", "key", "text")
+            .repartition("group", "low", "high").sortWithinPartitions("group", "low", "high"))
+
+
+def compared(batches: Iterator[pa.RecordBatch], similar: float) -> Iterator[tuple[tuple[bytes, ...], np.ndarray, np.ndarray, np.ndarray]]:
+    """For each meeting its keys, masks of the two blocks, and which text of the first is similar to which of the second."""
+    names = ("group", "low", "high", "own", "key", "text")
+    rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in names), strict=True))
+    for (_, low, high), met in groupby(rows, itemgetter(0, 1, 2)):
+        own, key, grams = zip(*((r[3], r[4], np.fromiter(map(hash, shingles(r[5])), np.int64)) for r in met), strict=True)
+        a, b = np.array(own) == low, np.array(own) == high
+        size, both = np.array([len(g) for g in grams]), in_common(grams, a, b)
+        near = both / np.maximum(1, size[a][:, None] + size[b] - both) >= similar
+        if low == high:
+            np.fill_diagonal(near, False)
+        yield key, a, b, near
+
+
+def links(groups: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
+    """Pairs ``a, b`` that connect the similar texts of each group: at most one per text and meeting."""
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, a, b, near in compared(batches, similar):
+            left, right = np.flatnonzero(a), np.flatnonzero(b)
+            least, before = np.arange(len(key)), None
+            while before is None or (least != before).any():  # the smallest place among all that a text is linked to
+                before = least.copy()
+                least[left] = np.minimum(least[left], np.where(near, least[right], len(key)).min(1, initial=len(key)))
+                least[right] = np.minimum(least[right], np.where(near, least[left][:, None], len(key)).min(0, initial=len(key)))
+            moved = np.flatnonzero(least != np.arange(len(key)))
+            yield pa.RecordBatch.from_arrays([pa.array([key[i] for i in x], pa.binary()) for x in (least[moved], moved)], ["a", "b"])
+
+    return staged(meetings(groups, texts).mapInArrow(connect, "a binary, b binary").distinct(), "last-links")
+
+
 def link_counts(roots: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
     """``key, n_links``: to how many other texts each linked text is similar.
 
     Similar texts have the same root, so all pairs below each root are compared, by 64-bit
-    hashes of their shingles.  Texts of a large group are dealt into blocks; every two blocks,
-    and each block with itself, meet once in a task, which returns counts and no pairs.
+    hashes of their shingles, in tasks that return counts and no pairs.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, keys, counts = ("root", "low", "high", "own", "key", "text"), [], []
+        keys, counts = [], []
         made = lambda: pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(counts, pa.int64())], ["key", "n"])
-        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in names), strict=True))
-        for (_, low, high), met in groupby(rows, itemgetter(0, 1, 2)):
-            own, key, grams = zip(*((r[3], r[4], np.fromiter(map(hash, shingles(r[5])), np.int64)) for r in met), strict=True)
-            a, b = np.array(own) == low, np.array(own) == high
-            size, n = np.array([len(g) for g in grams]), np.zeros(len(grams), np.int64)
-            both = in_common(grams, a, b)
-            near = both / (size[a][:, None] + size[b] - both) >= similar
-            if low == high:
-                np.fill_diagonal(near, False)
-            else:
-                n[b] = near.sum(0)
+        for key, a, b, near in compared(batches, similar):
+            n = np.zeros(len(key), np.int64)
+            n[b] = near.sum(0)
             n[a] = near.sum(1)
             keys += key
             counts += n.tolist()
@@ -246,14 +261,7 @@ def link_counts(roots: DataFrame, texts: DataFrame, similar: float) -> DataFrame
                 keys, counts = [], []
         yield made()
 
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("chars") / BLOCK_CHARS))
-    large = roots.join(texts.select("key", "chars"), "key").groupBy("root").agg(blocks.alias("blocks")).where("blocks > 1")
-    dealt = roots.join(staged(large, "large-groups"), "root", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    own = F.pmod(F.xxhash64("key"), F.col("blocks")).alias("own")
-    met = dealt.select("root", "key", own, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-    rows = (met.select("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "key")
-            .join(texts.select("key", "text"), "key").select("root", "low", "high", "own", "key", "text")
-            .repartition("root", "low", "high").sortWithinPartitions("root", "low", "high"))
+    rows = meetings(roots.withColumnRenamed("root", "group"), texts)
     return rows.mapInArrow(count, "key binary, n long").groupBy("key").agg(F.sum("n").alias("n_links"))
 
 
@@ -273,9 +281,9 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR, recall: float = 0
 
     def measure(part: pa.RecordBatch) -> dict[str, list]:
         made = [signature(t, prefix) for t in part.column("text").to_pylist()]
-        return dict(zip(("nodes", "paths", "sketch"), zip(*made, strict=True), strict=True))
+        return dict(zip(("nodes", "paths"), zip(*made, strict=True), strict=True))
 
-    signed = staged(with_text_columns(rows, "nodes array<long>, paths array<int>, sketch array<long>", measure, ["id", "key"]), "signatures")
+    signed = staged(with_text_columns(rows, "nodes array<long>, paths array<int>", measure, ["id", "key"]), "signatures")
     distinct = signed.select("key", "nodes", "paths").dropDuplicates(["key"])
     forest = distinct.select("key", F.inline(F.arrays_zip("nodes", "paths")).alias("node", "path"))
     shared = forest.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
@@ -283,8 +291,7 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR, recall: float = 0
     wanted = forest.select("key").distinct()
     texts = rows.select("key", "text", F.length("text").alias("chars")).dropDuplicates(["key"])
     texts = staged(texts.join(wanted, "key", "left_semi"), "candidate-texts")
-    sketches = staged(signed.select("key", "sketch").dropDuplicates(["key"]).join(wanted, "key", "left_semi"), "sketches")
-    of = linked(forest, texts, sketches, similar)
+    of = linked(forest, texts, similar)
     if count_links:
         of = staged(of.join(link_counts(of, texts, similar), "key"), "linked-texts")
     n_links = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []

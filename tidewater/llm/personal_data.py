@@ -182,9 +182,10 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def redacted(text: str, spans: list[tuple[str, int, int]]) -> str:
-    """The text with every span replaced by its kind in brackets."""
-    for kind, start, end in sorted(spans, key=lambda s: -s[1]):
-        text = f"{text[:start]}[{kind}]{text[end:]}"
-    return text
-
-
+    """The text with every span replaced by its kind in brackets; spans that overlap become one, of the first's kind."""
+    out, end = [], 0
+    for kind, start, stop in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= end:
+            out += [text[end:start], f"[{kind}]"]
+        end = max(end, stop)
+    return "".join([*out, text[end:]])

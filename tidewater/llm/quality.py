@@ -132,7 +132,10 @@ def judge(docs: DataFrame, measures: tuple[str, ...] = (), rules: dict[str, Rule
 
 
 def passing(docs: DataFrame) -> DataFrame:
-    """The documents that no rule rejects, with their own columns."""
+    """The documents that no rule rejects, with their own columns.
+
+    A null text counts as empty; copies of a row get the same verdict.
+    """
     order = cascade_order(docs)
     rules = RULES
 
