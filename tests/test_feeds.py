@@ -4,8 +4,10 @@ import lzma
 import math
 import struct
 
+import pyarrow as pa
+
 from tidewater.operators.stitch import source_offset, stitch
-from tidewater.sources.feeds import acreage_releases, candle_mid_bars, gas_candles, gas_samples, macro_releases
+from tidewater.sources.feeds import _decode_candle_batches, acreage_releases, candle_mid_bars, gas_candles, gas_samples, macro_releases
 from tidewater.sources.klines import archive_to_bars, closed_candles, encode_rest_payloads, rest_payload_to_bars
 
 
@@ -73,6 +75,17 @@ def test_candle_files_decode_into_mid_bars(spark):
     assert r.volume == 2.0 and abs(r.spread_open - 0.02) < 1e-12 and abs(r.spread_close - 0.02) < 1e-12
 
 
+def test_candle_files_of_one_batch_are_decoded_one_by_one():
+    day = dt.date(2025, 12, 1)
+    blobs = [_candle_blob([(60 * i, 1, 2, 3, 4, 0.5) for i in range(n)]) for n in (3, 1440, 0)] + [b"", None]
+    files = pa.RecordBatch.from_pydict({"datafeed_code": list("ABCDE"), "day": [day] * 5, "side": ["BID"] * 5, "content": blobs})
+    decoded = list(_decode_candle_batches([files]))
+    assert max(b.num_rows for b in decoded) == 1440
+    table = pa.Table.from_batches(decoded)
+    assert table.column("datafeed_code").to_pylist() == ["A"] * 3 + ["B"] * 1440
+    assert table.slice(2, 1).to_pylist() == [{"datafeed_code": "A", "day": day, "side": "BID", "seconds": 120, "open": 1, "close": 2, "low": 3, "high": 4, "volume": 0.5}]
+
+
 def test_archive_units_are_decided_per_file_and_rest_payloads_round_trip(spark):
     ms = 1735689600000
     lines = spark.createDataFrame(
