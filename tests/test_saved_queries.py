@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from tidewater.plans import feeds
-from tidewater.plans.saved_queries import query_values, saved_query_ingest
+from tidewater.plans.saved_queries import query_values, save_results, saved_query_ingest
 from tidewater.sources.klines import rest_payload_to_bars
 from tidewater.sources.lake import Lake, read_table
 
@@ -53,6 +53,22 @@ def test_one_table_per_query_grows_by_new_times(spark, scratch_dir):
     assert read_table(spark, lake.path("bronze", "odd")).count() == 1
 
 
+def test_tables_take_few_tasks_each(spark, scratch_dir):
+    tables, lake, tracker = 6, Lake(f"{scratch_dir}/lake"), spark.sparkContext.statusTracker()
+    rows = [(i, f"t{i}", "GAS", dt.datetime(2025, 1, 1, h), "a", 1.0 * h, None) for i in range(tables) for h in range(4)]
+    values = spark.createDataFrame(rows, "query_id long, table_name string, symbol string, timestamp timestamp, field string, number double, text string")
+    before, partitions = set(tracker.getJobIdsForGroup(None)), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        save_results(spark, values, lake)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    jobs = [tracker.getJobInfo(j) for j in set(tracker.getJobIdsForGroup(None)) - before]
+    stages = {stage for job in jobs for stage in job.stageIds}
+    assert jobs and sum(tracker.getStageInfo(s).numCompletedTasks for s in stages if tracker.getStageInfo(s)) <= 20 + 4 * tables
+    assert [read_table(spark, lake.path("bronze", f"t{i}")).agg(F.sum("a")).first()[0] for i in range(tables)] == [6.0] * tables
+
+
 def test_quotes_land_in_any_order(spark, sf0001, scratch_dir):
     read = lambda name: spark.read.parquet(f"{sf0001}/{name}.parquet")
     quotes, instruments = read("quote_prices"), read("instruments")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.bars import partition_columns
+from tidewater.session import fresh_lake_path
 from tidewater.sources.inputs import read_input
 from tidewater.sources.lake import BAR_KEYS, BAR_PARTITIONS, Lake, append_rows, exists
 
@@ -68,18 +71,28 @@ def as_table(values: DataFrame, fields: list[str]) -> DataFrame:
 def save_results(spark: SparkSession, values: DataFrame, lake: Lake) -> None:
     """Add each query's values to ``bronze/<table_name>``; stored times are not touched.
 
-    There is one write per saved query, of which users keep a list; later results may bring
-    new fields, so read these tables with ``mergeSchema``.
+    Each saved query has columns of its own and so a write of its own.  The values are first
+    dealt into a folder per table, so that a write reads its own rows only and all writes
+    together take time and tasks in proportion to the tables.  Later results may bring new
+    fields, so read these tables with ``mergeSchema``.
     """
-    tables = values.groupBy("table_name").agg(F.sort_array(F.collect_set(column_of_value())).alias("fields")).collect()
-    for table in tables:
+    staged = fresh_lake_path(spark, "saved_query_values")
+    dealt = values.withColumn("part", F.xxhash64("table_name"))
+    dealt.hint("rebalance", "part").write.partitionBy("part").parquet(staged)
+    tables = dealt.groupBy("table_name", "part").agg(F.sort_array(F.collect_set(column_of_value())).alias("fields")).collect()
+
+    def save(table: Row) -> None:
         path = lake.path("bronze", table.table_name)
-        rows = as_table(values.where(F.col("table_name") == table.table_name), table.fields)
+        own = spark.read.schema(values.schema).parquet(f"{staged}/part={table.part}").where(F.col("table_name") == table.table_name)
+        rows = as_table(own, table.fields)
         if exists(spark, path):
             key = [*BAR_KEYS, *(p for p in BAR_PARTITIONS if p not in BAR_KEYS)]
             stored = spark.read.schema(rows.select(*key).schema).parquet(path)
             rows = rows.join(stored, key, "left_anti")
-        append_rows(rows, path)
+        append_rows(rows, path, by_size=True)
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(save, tables))
 
 
 def saved_query_ingest(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None, lake: Lake | None = None) -> DataFrame:
